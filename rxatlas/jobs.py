@@ -10,9 +10,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rxatlas.plans import crosswalk, prescribing
+from rxatlas.operators.stats import describe_numeric as _describe
+from rxatlas.operators.stats import null_profile as _null_profile
+from rxatlas.plans import association, crosswalk, deaths, loads, prescribing, providers, quality, regions
+from rxatlas.session import fresh_output_dir
+from rxatlas.sources.tables import read_versioned_table, replace_table
 from rxatlas.tables import Tables
 
+PRESCRIPTION_MEASURES = ["total_claim_count", "total_day_supply", "total_drug_cost", "bene_count"]
+
 
 def _t(spark: SparkSession, path: str) -> Tables:
     return Tables(spark, path)
@@ -62,3 +68,167 @@ def zip_generic_claims(spark: SparkSession, path: str) -> DataFrame:
 
 def opioid_county_coverage(spark: SparkSession, path: str) -> DataFrame:
     return prescribing.opioid_county_coverage(_t(spark, path))
+
+
+# Overdose deaths
+def overdose_reports_current(spark: SparkSession, path: str) -> DataFrame:
+    return deaths.overdose_reports_current(_t(spark, path))
+
+
+def county_death_rate(spark: SparkSession, path: str) -> DataFrame:
+    return deaths.county_death_rate(_t(spark, path))
+
+
+def county_death_rate_typed(spark: SparkSession, path: str) -> DataFrame:
+    return deaths.county_death_rate_typed(_t(spark, path))
+
+
+def county_death_percent(spark: SparkSession, path: str) -> DataFrame:
+    return deaths.county_death_percent(_t(spark, path))
+
+
+def county_urban_rural(spark: SparkSession, path: str) -> DataFrame:
+    return deaths.county_urban_rural(_t(spark, path))
+
+
+def overdose_trend(spark: SparkSession, path: str) -> DataFrame:
+    return deaths.overdose_trend(_t(spark, path))
+
+
+def overdose_metrics(spark: SparkSession, path: str) -> DataFrame:
+    return deaths.overdose_metrics(_t(spark, path))
+
+
+# Data checks
+def state_zip_count(spark: SparkSession, path: str) -> DataFrame:
+    return quality.state_zip_count(_t(spark, path))
+
+
+def state_counties(spark: SparkSession, path: str) -> DataFrame:
+    return quality.state_counties(_t(spark, path))
+
+
+def county_zip_counts(spark: SparkSession, path: str) -> DataFrame:
+    return quality.county_zip_counts(_t(spark, path))
+
+
+def claim_reconciliation(spark: SparkSession, path: str) -> DataFrame:
+    return quality.claim_reconciliation(_t(spark, path))
+
+
+def claim_reconciliation_by_specialty(spark: SparkSession, path: str) -> DataFrame:
+    return quality.claim_reconciliation_by_specialty(_t(spark, path))
+
+
+def unmatched_providers(spark: SparkSession, path: str) -> DataFrame:
+    return quality.unmatched_providers(_t(spark, path))
+
+
+def region_name_match(spark: SparkSession, path: str) -> DataFrame:
+    return quality.region_name_match(_t(spark, path))
+
+
+# Providers and specialties
+def drug_name_flags(spark: SparkSession, path: str) -> DataFrame:
+    return providers.drug_name_flags(_t(spark, path))
+
+
+def prescriber_claim_split(spark: SparkSession, path: str) -> DataFrame:
+    return providers.prescriber_claim_split(_t(spark, path))
+
+
+def specialty_profile(spark: SparkSession, path: str) -> DataFrame:
+    return providers.specialty_profile(_t(spark, path))
+
+
+def specialty_claim_share(spark: SparkSession, path: str) -> DataFrame:
+    return providers.specialty_claim_share(_t(spark, path))
+
+
+def top_prescribers(spark: SparkSession, path: str) -> DataFrame:
+    return providers.top_prescribers(_t(spark, path))
+
+
+# Prescribing and deaths association
+def county_association_table(spark: SparkSession, path: str) -> DataFrame:
+    return association.county_association_table(_t(spark, path))
+
+
+def describe_association(spark: SparkSession, path: str) -> DataFrame:
+    return association.describe_association(_t(spark, path))
+
+
+def corr_association(spark: SparkSession, path: str) -> DataFrame:
+    return association.corr_association(_t(spark, path))
+
+
+def corr_by_county_type(spark: SparkSession, path: str) -> DataFrame:
+    return association.corr_by_county_type(_t(spark, path))
+
+
+def ols_by_county_type(spark: SparkSession, path: str) -> DataFrame:
+    return association.ols_by_county_type(_t(spark, path))
+
+
+def scatter_points(spark: SparkSession, path: str) -> DataFrame:
+    return association.scatter_points(_t(spark, path))
+
+
+def generic_death_association(spark: SparkSession, path: str) -> DataFrame:
+    return association.generic_death_association(_t(spark, path))
+
+
+# Regions
+def region_rates(spark: SparkSession, path: str) -> DataFrame:
+    return regions.region_rates(_t(spark, path))
+
+
+def specialty_density(spark: SparkSession, path: str) -> DataFrame:
+    return providers.specialty_density(providers.provider_county_rows(_t(spark, path)))
+
+
+def provider_density(spark: SparkSession, path: str) -> DataFrame:
+    return providers.provider_density(providers.provider_county_rows(_t(spark, path)))
+
+
+def merge_coverage(spark: SparkSession, path: str) -> DataFrame:
+    t = _t(spark, path)
+    return quality.merge_coverage(
+        deaths.county_death_rate_typed(t), prescribing.county_opioid_rate(t, ordered=False), "fipscounty"
+    )
+
+
+def null_profile(spark: SparkSession, path: str) -> DataFrame:
+    return _null_profile(_t(spark, path).county_shapes)
+
+
+def describe_prescription(spark: SparkSession, path: str) -> DataFrame:
+    return _describe(_t(spark, path).prescription, PRESCRIPTION_MEASURES, exact=True)
+
+
+def describe_prescription_approx(spark: SparkSession, path: str) -> DataFrame:
+    return _describe(_t(spark, path).prescription, PRESCRIPTION_MEASURES, exact=False)
+
+
+# Jobs that write
+def unmatched_prescriptions(spark: SparkSession, path: str) -> DataFrame:
+    """Write the quarantined prescription rows to their own table and return it."""
+    out = fresh_output_dir(spark, "unmatched_prescriptions")
+    replace_table(spark, quality.unmatched_prescriptions(_t(spark, path)), out)
+    return read_versioned_table(spark, out)
+
+
+def provider_county_load(spark: SparkSession, path: str) -> DataFrame:
+    return loads.load_provider_county(spark, _t(spark, path), fresh_output_dir(spark, "provider_county"))
+
+
+def opioid_scrips_load(spark: SparkSession, path: str) -> DataFrame:
+    return loads.load_opioid_scrips(spark, _t(spark, path), fresh_output_dir(spark, "opioid_scrips"))
+
+
+def provider_county_overwrite(spark: SparkSession, path: str) -> DataFrame:
+    return loads.replace_provider_county(spark, _t(spark, path), fresh_output_dir(spark, "provider_county"))
+
+
+def provider_serial_ids(spark: SparkSession, path: str) -> DataFrame:
+    return loads.provider_serial_ids(_t(spark, path))

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxatlas.functions.rates import rate_per
+from rxatlas.operators.totals import with_grand_totals
 from rxatlas.plans.crosswalk import zip_to_county
 from rxatlas.tables import Tables
 
@@ -80,18 +81,19 @@ def _county_claims(t: Tables, state: str, by: tuple[str, ...] = (), drugs: str =
     return summed.join(counties, "fipscounty").join(t.population.select("fipscounty", "population"), "fipscounty")
 
 
-def county_opioid_rate(t: Tables, state: str = "TN", drugs: str = "all") -> DataFrame:
+def county_opioid_rate(t: Tables, state: str = "TN", drugs: str = "all", ordered: bool = True) -> DataFrame:
     """Opioid claims per 10,000 residents for each county of ``state`` with opioid claims.
 
     Prescribers are placed by ``zip_to_county`` (ties count fully in each tied county); counties
-    without a population row drop. Sorted by population, largest first.
+    without a population row drop. Sorted by population, largest first (``ordered=False`` leaves
+    the rows unsorted, for use inside other plans).
     """
-    return (
+    rates = (
         _county_claims(t, state, drugs=drugs)
         .withColumn("scripts_per_10k", rate_per("tot_opioid_scripts", "population", 10000, 6))
         .select(*RATE_COLUMNS)
-        .orderBy(F.col("population").desc(), "fipscounty")
     )
+    return rates.orderBy(F.col("population").desc(), "fipscounty") if ordered else rates
 
 
 def county_opioid_rate_unique_drugs(t: Tables, state: str = "TN") -> DataFrame:
@@ -116,16 +118,16 @@ def county_opioid_rate_draft(t: Tables, state: str = "TN") -> DataFrame:
     )
 
 
-def county_generic_rate(t: Tables, state: str = "TN") -> DataFrame:
+def county_generic_rate(t: Tables, state: str = "TN", ordered: bool = True) -> DataFrame:
     """``county_opioid_rate`` split by generic name and long-acting flag."""
     by = ("generic_name", "long_acting_opioid_drug_flag")
-    return (
+    rates = (
         _county_claims(t, state, by)
         .withColumnRenamed("tot_opioid_scripts", "tot_scripts")
         .withColumn("scripts_per_10k", rate_per("tot_scripts", "population", 10000, 6))
         .select("fipscounty", "county", "state", "population", *by, "tot_scripts", "scripts_per_10k")
-        .orderBy(F.col("population").desc(), "fipscounty", *by)
     )
+    return rates.orderBy(F.col("population").desc(), "fipscounty", *by) if ordered else rates
 
 
 def high_prescribing_counties(t: Tables, threshold: float = 1.0, state: str = "TN") -> DataFrame:
@@ -133,12 +135,10 @@ def high_prescribing_counties(t: Tables, threshold: float = 1.0, state: str = "T
 
     The pooled rate is one row computed from the (county-sized) rate table and broadcast back.
     """
-    rates = county_opioid_rate(t, state)
-    pooled = rates.agg(
-        (F.sum("tot_opioid_scripts").cast("double") / F.sum("population") * 10000).alias("state_per_10k")
-    )
+    rates = county_opioid_rate(t, state, ordered=False)
+    pooled = F.sum("tot_opioid_scripts").cast("double") / F.sum("population") * 10000
     return (
-        rates.crossJoin(F.broadcast(pooled))
+        with_grand_totals(rates, pooled.alias("state_per_10k"))
         .withColumn(
             "rate_ratio",
             F.col("tot_opioid_scripts").cast("double") / F.col("population") * 10000 / F.col("state_per_10k"),

@@ -1,0 +1,17 @@
+-- Every prescriber with the county and population of its top-ratio populated ZIP county, ids in column order.
+WITH ranked AS (
+    SELECT zf.zip, fc.county, p.population,
+           rank() OVER (PARTITION BY zf.zip ORDER BY zf.tot_ratio DESC NULLS FIRST) AS rnk
+    FROM zip_fips zf JOIN population p ON p.fipscounty = zf.fipscounty
+    LEFT JOIN fips_county fc ON fc.fipscounty = zf.fipscounty
+    WHERE zf.fipscounty LIKE '47%'
+), zc AS (SELECT zip, county, population FROM ranked WHERE rnk = 1),
+pc AS (
+    SELECT p.npi, p.nppes_provider_last_org_name AS provider_lname, p.nppes_provider_first_name AS provider_fname,
+           p.nppes_credentials, p.nppes_provider_city AS provider_city, p.nppes_provider_state AS provider_state,
+           p.nppes_provider_zip5 AS provider_zip5, p.specialty_description AS specialty_desc,
+           coalesce(zc.county, 'NA') AS provider_county, coalesce(zc.population, 0) AS county_pop
+    FROM prescriber p LEFT JOIN zc ON zc.zip = p.nppes_provider_zip5
+)
+SELECT CAST(row_number() OVER (ORDER BY npi NULLS LAST, provider_lname NULLS LAST, provider_fname NULLS LAST, nppes_credentials NULLS LAST, provider_city NULLS LAST, provider_state NULLS LAST, provider_zip5 NULLS LAST, specialty_desc NULLS LAST, provider_county NULLS LAST, county_pop NULLS LAST) AS BIGINT) AS id, npi, provider_lname, provider_fname, nppes_credentials, provider_city, provider_state, provider_zip5, specialty_desc, provider_county, county_pop
+FROM pc
