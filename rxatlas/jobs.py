@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rxatlas.operators.stats import describe_numeric as _describe
 from rxatlas.operators.stats import null_profile as _null_profile
-from rxatlas.plans import association, crosswalk, deaths, loads, prescribing, providers, quality, regions
+from rxatlas.plans import association, crosswalk, deaths, loads, maps, prescribing, providers, quality, regions
 from rxatlas.session import fresh_output_dir
+from rxatlas.sources.files import read_indexed_csv, write_geojson_features, write_indexed_csv
 from rxatlas.sources.tables import read_versioned_table, replace_table
 from rxatlas.tables import Tables
 
@@ -232,3 +233,46 @@ def provider_county_overwrite(spark: SparkSession, path: str) -> DataFrame:
 
 def provider_serial_ids(spark: SparkSession, path: str) -> DataFrame:
     return loads.provider_serial_ids(_t(spark, path))
+
+
+# Maps
+def reproject_wgs84(spark: SparkSession, path: str) -> DataFrame:
+    return maps.reproject_wgs84(_t(spark, path).county_shapes)
+
+
+def county_centroids(spark: SparkSession, path: str) -> DataFrame:
+    return maps.county_centroids(_t(spark, path).county_shapes)
+
+
+def map_center(spark: SparkSession, path: str) -> DataFrame:
+    return maps.map_center(_t(spark, path).county_shapes)
+
+
+def overdose_geo_panel(spark: SparkSession, path: str) -> DataFrame:
+    return maps.overdose_geo_panel(_t(spark, path))
+
+
+def metric_slices(spark: SparkSession, path: str) -> DataFrame:
+    return maps.metric_slices(maps.overdose_geo_panel(_t(spark, path)))
+
+
+def metric_ranges(spark: SparkSession, path: str) -> DataFrame:
+    return maps.metric_ranges(maps.metric_slices(maps.overdose_geo_panel(_t(spark, path))))
+
+
+def choropleth_style(spark: SparkSession, path: str) -> DataFrame:
+    return maps.choropleth_style(maps.metric_slices(maps.overdose_geo_panel(_t(spark, path))))
+
+
+def geojson_features(spark: SparkSession, path: str) -> DataFrame:
+    """Write the county features into year folders and return the written lines (value, year)."""
+    out = fresh_output_dir(spark, "geojson")
+    write_geojson_features(maps.geojson_features(maps.overdose_geo_panel(_t(spark, path))), out)
+    return spark.read.text(out)
+
+
+def overdose_csv_roundtrip(spark: SparkSession, path: str) -> DataFrame:
+    """Export the overdose metrics as an indexed CSV and read them back with the declared schema."""
+    out = fresh_output_dir(spark, "overdose_csv")
+    write_indexed_csv(deaths.overdose_metrics(_t(spark, path)), out, ["fipscounty", "year"])
+    return read_indexed_csv(spark, out, deaths.OVERDOSE_METRICS_SCHEMA)

@@ -17,6 +17,14 @@ from rxatlas.operators.totals import with_grand_totals
 from rxatlas.tables import Tables
 
 
+# Column types of the overdose metrics table (also its CSV export, after the row id).
+OVERDOSE_METRICS_SCHEMA = (
+    "fipscounty BIGINT, county STRING, year INT, pop_census BIGINT, sum_od_1yr BIGINT, sum_od_4yr BIGINT, "
+    "od_per10000_1yr DOUBLE, od_per10000_4yr DOUBLE, perc_deaths_ofstate_1yr DOUBLE, "
+    "perc_deaths_ofstate_4yr DOUBLE, sum_od_state_1yr BIGINT, sum_od_state_4yr BIGINT, avg_od_county_4yr DOUBLE"
+)
+
+
 def overdose_reports_current(t: Tables) -> DataFrame:
     """The current count per (fipscounty, year): the latest report, the larger count on equal times.
 
