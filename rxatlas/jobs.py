@@ -16,6 +16,7 @@ from rxatlas.plans import association, crosswalk, deaths, loads, maps, prescribi
 from rxatlas.session import fresh_output_dir
 from rxatlas.sources.files import read_indexed_csv, write_geojson_features, write_indexed_csv
 from rxatlas.sources.tables import read_versioned_table, replace_table
+from rxatlas.streaming import county_rates, overdose
 from rxatlas.tables import Tables
 
 PRESCRIPTION_MEASURES = ["total_claim_count", "total_day_supply", "total_drug_cost", "bene_count"]
@@ -276,3 +277,21 @@ def overdose_csv_roundtrip(spark: SparkSession, path: str) -> DataFrame:
     out = fresh_output_dir(spark, "overdose_csv")
     write_indexed_csv(deaths.overdose_metrics(_t(spark, path)), out, ["fipscounty", "year"])
     return read_indexed_csv(spark, out, deaths.OVERDOSE_METRICS_SCHEMA)
+
+
+# Streams
+def county_opioid_rate_stream(spark: SparkSession, path: str) -> DataFrame:
+    """Stream the prescription rows landed under ``path`` into a kept-current county rate table."""
+    out = fresh_output_dir(spark, "county_rate_stream")
+    t = _t(spark, path)
+    rows = county_rates.prescription_stream(spark, f"{path}/prescription.parquet*")
+    county_rates.start_county_rate_stream(t, rows, f"{out}/table", f"{out}/checkpoint").awaitTermination()
+    return read_versioned_table(spark, f"{out}/table")
+
+
+def overdose_reports_stream(spark: SparkSession, path: str) -> DataFrame:
+    """Stream the death reports landed under ``path`` into a kept-current table of counts."""
+    out = fresh_output_dir(spark, "overdose_stream")
+    reports = overdose.report_stream(spark, f"{path}/overdose_deaths.parquet*")
+    overdose.start_current_reports_stream(spark, reports, f"{out}/table", f"{out}/checkpoint").awaitTermination()
+    return read_versioned_table(spark, f"{out}/table")

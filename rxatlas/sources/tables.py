@@ -79,9 +79,13 @@ def current_version(spark: SparkSession, path: str) -> int | None:
 def replace_table(spark: SparkSession, df: DataFrame, path: str) -> int:
     """Write ``df`` as the new content of the versioned table at ``path``; returns the version.
 
-    The data is fully written before the version is committed to the log.
+    The data is fully written before the version is committed to the log. A folder left by a
+    run that failed before committing is skipped (never reused or deleted), so a replayed run
+    writes to a fresh version.
     """
     version = (current_version(spark, path) or 0) + 1
+    while path_exists(spark, f"{path}/v={version}"):
+        version += 1
     df.write.mode("errorifexists").parquet(f"{path}/v={version}")
     spark.createDataFrame([(version,)], "version BIGINT").write.mode("append").parquet(f"{path}/_log")
     return version
