@@ -5,9 +5,9 @@ so no group is ever collected into one task:
 
 * ``describe_numeric`` gives count, mean, sample standard deviation, min, max and quartiles.
   Exact quartiles interpolate between order statistics. They are found without sorting the data
-  in one task: values are counted per distinct value, the distinct values are cut into buckets by
-  an approximate quantile sketch, bucket totals locate the bucket holding each wanted rank, and
-  only the values of those few buckets are ordered. ``exact=False`` uses the sketch directly.
+  in one task: values are counted per distinct value, the distinct values are range-partitioned,
+  partition totals locate the partition holding each wanted rank, and only those few partitions
+  are ordered. ``exact=False`` uses the mergeable ``percentile_approx`` sketch instead.
 * ``corr_matrix`` and ``ols_by_group`` use co-moment aggregates (``regr_sxx`` and friends) over
   rows where both values are present, and return NULL instead of dividing by a zero variance.
 """
@@ -20,6 +20,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
+from rxatlas.operators.materialize import materialize
+
 QUARTILES = (0.25, 0.5, 0.75)
 
 
@@ -37,18 +39,20 @@ def to_long(df: DataFrame, cols: Sequence[str], by: Sequence[str] = (), name: st
 
 
 def exact_quantiles(long: DataFrame, qs: Sequence[float] = QUARTILES, key: str = "column_name",
-                    value: str = "value", buckets: int = 512) -> DataFrame:
+                    value: str = "value", partitions: int | None = None) -> DataFrame:
     """Exact quantiles of ``value`` per ``key`` by linear interpolation (position q*(n-1) from 0).
 
-    Returns (key, q, quantile) for keys with at least one non-NULL value.
+    Returns (key, q, quantile) for keys with at least one non-NULL value. The distinct values
+    (with their multiplicities) are range-partitioned on (key, value); per-partition totals give
+    each partition's first rank, which locates the partitions holding the wanted ranks, and only
+    those partitions are ordered to read the values off. A value held by a third of the rows is
+    a single distinct row here, so no partition is overloaded by it.
     """
+    n_parts = partitions or max(int(long.sparkSession.conf.get("spark.sql.shuffle.partitions")), 8)
     counts = long.where(F.col(value).isNotNull()).groupBy(key, value).agg(F.count(F.lit(1)).alias("_c"))
-    fractions = [i / buckets for i in range(1, buckets)]
-    cuts = counts.groupBy(key).agg(F.percentile_approx(value, fractions, 4 * buckets).alias("_cuts"))
-    bucketed = counts.join(F.broadcast(cuts), key).select(
-        key, value, "_c", F.size(F.filter("_cuts", lambda b: b < F.col(value))).alias("_b")
-    )
-    per_bucket = bucketed.groupBy(key, "_b").agg(F.sum("_c").alias("_bc"))
+    # partition ids are stored with the rows, so every later step sees the same partitioning
+    tagged = materialize(counts.repartitionByRange(n_parts, key, value).withColumn("_b", F.spark_partition_id()))
+    per_bucket = tagged.groupBy(key, "_b").agg(F.sum("_c").alias("_bc"))
     before = Window.partitionBy(key).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     per_bucket = per_bucket.withColumn("_start", F.coalesce(F.sum("_bc").over(before), F.lit(0)))
     totals = per_bucket.groupBy(key).agg(F.sum("_bc").alias("_n"))
@@ -66,7 +70,7 @@ def exact_quantiles(long: DataFrame, qs: Sequence[float] = QUARTILES, key: str =
     wanted = located.select(key, "_b").distinct()
     running = Window.partitionBy(key, "_b").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
     in_wanted = (
-        bucketed.join(F.broadcast(wanted), [key, "_b"], "left_semi")
+        tagged.join(F.broadcast(wanted), [key, "_b"], "left_semi")
         .withColumn("_upto", F.sum("_c").over(running))
     )
     picked = located.join(in_wanted, [key, "_b"]).where(

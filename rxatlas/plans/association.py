@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxatlas.operators.stats import corr_matrix, describe_numeric, ols_by_group
+from rxatlas.operators.materialize import materialize
 from rxatlas.operators.totals import with_row
 from rxatlas.plans.deaths import county_death_rate, county_death_rate_typed
 from rxatlas.plans.prescribing import county_generic_rate, county_opioid_rate
@@ -35,24 +36,29 @@ def county_association_table(t: Tables, state: str = "TN") -> DataFrame:
     )
 
 
+def association_rows(t: Tables, state: str = "TN") -> DataFrame:
+    """``county_association_table`` computed once and stored (it is county-sized), for the statistics."""
+    return materialize(county_association_table(t, state))
+
+
 def describe_association(t: Tables) -> DataFrame:
     """Summary statistics of the five numeric columns of the association table."""
-    return describe_numeric(county_association_table(t), NUMERIC)
+    return describe_numeric(association_rows(t), NUMERIC)
 
 
 def corr_association(t: Tables) -> DataFrame:
     """Pearson correlation of every ordered pair of the five numeric columns (pairwise complete)."""
-    return corr_matrix(county_association_table(t), NUMERIC)
+    return corr_matrix(association_rows(t), NUMERIC)
 
 
 def corr_by_county_type(t: Tables) -> DataFrame:
     """``corr_association`` separately for urban and rural counties."""
-    return corr_matrix(county_association_table(t), NUMERIC, by=["county_type"])
+    return corr_matrix(association_rows(t), NUMERIC, by=["county_type"])
 
 
 def ols_by_county_type(t: Tables) -> DataFrame:
     """Least-squares line of prescription rate (y) on death rate (x) per county type."""
-    return ols_by_group(county_association_table(t), ["county_type"], X, Y)
+    return ols_by_group(association_rows(t), ["county_type"], X, Y)
 
 
 def scatter_points(t: Tables) -> DataFrame:
@@ -60,7 +66,7 @@ def scatter_points(t: Tables) -> DataFrame:
 
     The lines (one row per county type) are broadcast to the points.
     """
-    table = county_association_table(t)
+    table = association_rows(t)
     lines = ols_by_group(table, ["county_type"], X, Y).select("county_type", "slope", "intercept")
     return table.join(F.broadcast(lines), "county_type", "left").select(
         "fipscounty",
@@ -83,12 +89,16 @@ def generic_death_association(t: Tables, state: str = "TN") -> DataFrame:
     Sxy = sum over present rows of x * (y - my), and
     Sxx = sum over present rows of (x - mx)^2 + (N - present) * mx^2.
     """
-    deaths = county_death_rate(t, 2017, state).groupBy("fipscounty").agg(F.avg("od_rate_per_10k_2017").alias("y"))
+    deaths = materialize(
+        county_death_rate(t, 2017, state).groupBy("fipscounty").agg(F.avg("od_rate_per_10k_2017").alias("y"))
+    )
     moments = deaths.agg(
         F.count(F.lit(1)).alias("N"), F.avg("y").alias("my"), F.var_pop("y").alias("vy")
     )
     pair = ["generic_name", "long_acting_opioid_drug_flag"]
-    rates = county_generic_rate(t, state, ordered=False).select("fipscounty", *pair, F.col("scripts_per_10k").alias("x"))
+    rates = materialize(
+        county_generic_rate(t, state, ordered=False).select("fipscounty", *pair, F.col("scripts_per_10k").alias("x"))
+    )
     all_pairs = rates.select(*pair).distinct()
     present = with_row(rates.join(deaths, "fipscounty"), moments)
     per_pair = present.groupBy(*pair).agg(F.sum("x").alias("sx"), F.count(F.lit(1)).alias("k"))
