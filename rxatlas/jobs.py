@@ -295,3 +295,19 @@ def overdose_reports_stream(spark: SparkSession, path: str) -> DataFrame:
     reports = overdose.report_stream(spark, f"{path}/overdose_deaths.parquet*")
     overdose.start_current_reports_stream(spark, reports, f"{out}/table", f"{out}/checkpoint").awaitTermination()
     return read_versioned_table(spark, f"{out}/table")
+
+
+def county_opioid_rate_single(spark: SparkSession, path: str) -> DataFrame:
+    return prescribing.county_opioid_rate_single(_t(spark, path))
+
+
+def county_opioid_rate_overall(spark: SparkSession, path: str) -> DataFrame:
+    return prescribing.county_opioid_rate_overall(_t(spark, path))
+
+
+def county_opioid_cost(spark: SparkSession, path: str) -> DataFrame:
+    return prescribing.county_opioid_cost(_t(spark, path))
+
+
+def county_long_acting_share(spark: SparkSession, path: str) -> DataFrame:
+    return prescribing.county_long_acting_share(_t(spark, path))

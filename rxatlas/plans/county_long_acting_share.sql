@@ -1,0 +1,22 @@
+-- Share of each Tennessee county's opioid claims that are long-acting.
+WITH zc AS (
+    SELECT fipscounty, county, state, zip FROM (
+        SELECT fc.fipscounty, fc.county, fc.state, zf.zip,
+               rank() OVER (PARTITION BY zf.zip ORDER BY zf.tot_ratio DESC NULLS FIRST) AS rnk
+        FROM zip_fips zf JOIN fips_county fc ON fc.fipscounty = zf.fipscounty
+        WHERE fc.state = 'TN') s
+    WHERE rnk = 1
+), agg AS (
+    SELECT zc.fipscounty, zc.county, zc.state,
+           sum(p2.total_claim_count)::HUGEINT AS tot,
+           coalesce(sum(p2.total_claim_count) FILTER (WHERE d.long_acting_opioid_drug_flag = 'Y'), 0)::HUGEINT AS la
+    FROM zc
+    JOIN prescriber p1 ON p1.nppes_provider_zip5 = zc.zip
+    JOIN prescription p2 ON p2.npi = p1.npi
+    JOIN drug d ON d.drug_name = p2.drug_name
+    WHERE d.opioid_drug_flag = 'Y'
+    GROUP BY 1, 2, 3
+)
+SELECT fipscounty, county, state, CAST(tot AS BIGINT) AS tot_opioid_scripts, CAST(la AS BIGINT) AS long_acting_scripts,
+       ((2 * la * 100 * 100 + tot) // nullif(2 * tot, 0))::DOUBLE / 100 AS pct_long_acting
+FROM agg

@@ -1,0 +1,24 @@
+-- Opioid claims, drug cost and cost per claim per Tennessee county (rows without a cost left out of the cost).
+WITH zc AS (
+    SELECT fipscounty, county, state, zip FROM (
+        SELECT fc.fipscounty, fc.county, fc.state, zf.zip,
+               rank() OVER (PARTITION BY zf.zip ORDER BY zf.tot_ratio DESC NULLS FIRST) AS rnk
+        FROM zip_fips zf JOIN fips_county fc ON fc.fipscounty = zf.fipscounty
+        WHERE fc.state = 'TN') s
+    WHERE rnk = 1
+), agg AS (
+    SELECT zc.fipscounty, zc.county, zc.state,
+           CAST(sum(p2.total_claim_count) AS BIGINT) AS tot_opioid_scripts,
+           CAST(coalesce(sum(p2.total_claim_count) FILTER (WHERE p2.total_drug_cost IS NOT NULL), 0) AS BIGINT) AS claims_with_cost,
+           CAST(sum(p2.total_drug_cost) AS DECIMAL(38, 2)) AS total_drug_cost
+    FROM zc
+    JOIN prescriber p1 ON p1.nppes_provider_zip5 = zc.zip
+    JOIN prescription p2 ON p2.npi = p1.npi
+    JOIN drug d ON d.drug_name = p2.drug_name
+    WHERE d.opioid_drug_flag = 'Y'
+    GROUP BY 1, 2, 3
+)
+SELECT fipscounty, county, state, tot_opioid_scripts, claims_with_cost, total_drug_cost,
+       CASE WHEN claims_with_cost = 0 THEN NULL
+            ELSE CAST(round(total_drug_cost / CAST(claims_with_cost AS DECIMAL(38, 0)), 2) AS DOUBLE) END AS cost_per_claim
+FROM agg

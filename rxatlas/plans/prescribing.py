@@ -21,9 +21,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rxatlas.functions.rates import rate_per
+from rxatlas.functions.rates import percent_of, rate_per
 from rxatlas.operators.totals import with_grand_totals
-from rxatlas.plans.crosswalk import zip_to_county
+from rxatlas.plans.crosswalk import zip_to_county, zip_to_county_overall, zip_to_county_single
 from rxatlas.tables import Tables
 
 RATE_COLUMNS = ["fipscounty", "county", "state", "population", "tot_opioid_scripts", "scripts_per_10k"]
@@ -69,8 +69,29 @@ def prescriber_counties(t: Tables, lookup: DataFrame) -> DataFrame:
     )
 
 
-def _county_claims(t: Tables, state: str, by: tuple[str, ...] = (), drugs: str = "all") -> DataFrame:
-    lookup = zip_to_county(t, state)
+def county_lookup(t: Tables, state: str, ties: str = "all", scope: str = "state") -> DataFrame:
+    """The ZIP lookup behind the county rates.
+
+    ``ties="all"`` keeps every top county of a ZIP (a prescriber then counts fully in each);
+    ``"first"`` keeps the lowest county code. ``scope="state"`` ranks within the state's counties;
+    ``"all"`` ranks over all states first and keeps the ZIPs whose winner is in the state.
+    """
+    if scope == "all":
+        if ties != "all":
+            raise ValueError("scope='all' keeps ties")
+        return zip_to_county_overall(t, state)
+    if scope != "state":
+        raise ValueError(f"unknown scope {scope!r}")
+    if ties == "all":
+        return zip_to_county(t, state)
+    if ties == "first":
+        return zip_to_county_single(t, state)
+    raise ValueError(f"unknown ties option {ties!r}")
+
+
+def _county_claims(t: Tables, state: str, by: tuple[str, ...] = (), drugs: str = "all", ties: str = "all",
+                   scope: str = "state") -> DataFrame:
+    lookup = county_lookup(t, state, ties, scope)
     per_npi = opioid_claims_by_prescriber(t, by, drugs)
     summed = (
         per_npi.join(prescriber_counties(t, lookup), "npi")
@@ -81,15 +102,17 @@ def _county_claims(t: Tables, state: str, by: tuple[str, ...] = (), drugs: str =
     return summed.join(counties, "fipscounty").join(t.population.select("fipscounty", "population"), "fipscounty")
 
 
-def county_opioid_rate(t: Tables, state: str = "TN", drugs: str = "all", ordered: bool = True) -> DataFrame:
+def county_opioid_rate(t: Tables, state: str = "TN", drugs: str = "all", ordered: bool = True, ties: str = "all",
+                       scope: str = "state") -> DataFrame:
     """Opioid claims per 10,000 residents for each county of ``state`` with opioid claims.
 
     Prescribers are placed by ``zip_to_county`` (ties count fully in each tied county); counties
     without a population row drop. Sorted by population, largest first (``ordered=False`` leaves
-    the rows unsorted, for use inside other plans).
+    the rows unsorted, for use inside other plans). ``ties`` and ``scope`` choose the ZIP
+    lookup (see ``county_lookup``).
     """
     rates = (
-        _county_claims(t, state, drugs=drugs)
+        _county_claims(t, state, drugs=drugs, ties=ties, scope=scope)
         .withColumn("scripts_per_10k", rate_per("tot_opioid_scripts", "population", 10000, 6))
         .select(*RATE_COLUMNS)
     )
@@ -101,6 +124,78 @@ def county_opioid_rate_unique_drugs(t: Tables, state: str = "TN") -> DataFrame:
     return county_opioid_rate(t, state, drugs="unique")
 
 
+def county_opioid_rate_single(t: Tables, state: str = "TN") -> DataFrame:
+    """``county_opioid_rate`` with each ZIP given to one county (ties to the lowest code), so no
+    prescriber counts twice."""
+    return county_opioid_rate(t, state, ties="first")
+
+
+def county_opioid_rate_overall(t: Tables, state: str = "TN") -> DataFrame:
+    """``county_opioid_rate`` with ZIPs assigned by the highest ratio over all states."""
+    return county_opioid_rate(t, state, scope="all")
+
+
+def county_opioid_cost(t: Tables, state: str = "TN") -> DataFrame:
+    """Opioid claims, drug cost and cost per claim per county (same attribution as the rate).
+
+    Cost is summed over rows that report it, and the cost per claim divides it by the claims of
+    those same rows, rounded half up to cents. Every catalogue row of a brand counts, as in the rate.
+    """
+    catalogue = opioid_catalogue(t)
+    cost = F.col("total_drug_cost")
+    per_npi = (
+        t.prescription.select("npi", "drug_name", "total_claim_count", "total_drug_cost")
+        .join(catalogue, "drug_name")
+        .groupBy("npi")
+        .agg(
+            F.sum(F.col("total_claim_count") * F.col("mult")).alias("claims"),
+            F.sum(F.when(cost.isNotNull(), F.col("total_claim_count") * F.col("mult"))).alias("claims_with_cost"),
+            F.sum(cost * F.col("mult")).alias("cost"),
+        )
+    )
+    summed = (
+        per_npi.join(prescriber_counties(t, zip_to_county(t, state)), "npi")
+        .groupBy("fipscounty")
+        .agg(
+            F.sum("claims").alias("tot_opioid_scripts"),
+            F.coalesce(F.sum("claims_with_cost"), F.lit(0)).alias("claims_with_cost"),
+            F.sum("cost").cast("decimal(38,2)").alias("total_drug_cost"),
+        )
+    )
+    per_claim = F.round(F.try_divide(F.col("total_drug_cost"), F.col("claims_with_cost").cast("decimal(38,0)")), 2)
+    return (
+        summed.join(t.fips_county.select("fipscounty", "county", "state"), "fipscounty")
+        .select(
+            "fipscounty", "county", "state", "tot_opioid_scripts", "claims_with_cost", "total_drug_cost",
+            per_claim.cast("double").alias("cost_per_claim"),
+        )
+        .orderBy(F.col("tot_opioid_scripts").desc(), "fipscounty")
+    )
+
+
+def county_long_acting_share(t: Tables, state: str = "TN") -> DataFrame:
+    """Share of each county's opioid claims that are long-acting, in percent (2 decimals half up)."""
+    by = ("long_acting_opioid_drug_flag",)
+    split = (
+        opioid_claims_by_prescriber(t, by)
+        .join(prescriber_counties(t, zip_to_county(t, state)), "npi")
+        .groupBy("fipscounty")
+        .agg(
+            F.sum("claims").alias("tot_opioid_scripts"),
+            F.coalesce(F.sum(F.when(F.col("long_acting_opioid_drug_flag") == "Y", F.col("claims"))), F.lit(0))
+            .alias("long_acting_scripts"),
+        )
+    )
+    return (
+        split.join(t.fips_county.select("fipscounty", "county", "state"), "fipscounty")
+        .select(
+            "fipscounty", "county", "state", "tot_opioid_scripts", "long_acting_scripts",
+            percent_of("long_acting_scripts", "tot_opioid_scripts").alias("pct_long_acting"),
+        )
+        .orderBy(F.col("pct_long_acting").desc_nulls_last(), "fipscounty")
+    )
+
+
 def county_opioid_rate_draft(t: Tables, state: str = "TN") -> DataFrame:
     """The early draft of the county rate, kept to document its flaw.
 
