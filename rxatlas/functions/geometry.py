@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # WGS 84 semi-major axis in metres: the sphere radius of Web Mercator (EPSG:3857).
@@ -53,74 +53,73 @@ def to_wgs84(geometry, srid) -> Column:
     )
 
 
-def _ring_moments(ring: Column, ox: Column, oy: Column) -> Column:
-    """Shoelace sums of one ring relative to (ox, oy): twice the signed area and the first moments times six."""
-    zero = F.struct(F.lit(0.0).alias("a"), F.lit(0.0).alias("mx"), F.lit(0.0).alias("my"))
-    edges = F.when(F.size(ring) >= 2, F.sequence(F.lit(0), F.size(ring) - 2)).otherwise(
-        F.array().cast("array<int>")
-    )
+def _edge_terms(ring: Column, ox: Column, oy: Column) -> Column:
+    """Per edge of a closed ring, relative to (ox, oy): the cross product and the coordinate sums."""
+    n = F.size(ring)
 
-    def step(acc: Column, i: Column) -> Column:
-        p, q = F.get(ring, i), F.get(ring, i + 1)
+    def edge(p: Column, q: Column) -> Column:
         x0, y0, x1, y1 = p[0] - ox, p[1] - oy, q[0] - ox, q[1] - oy
-        cross = x0 * y1 - x1 * y0
-        return F.struct(
-            (acc["a"] + cross).alias("a"),
-            (acc["mx"] + (x0 + x1) * cross).alias("mx"),
-            (acc["my"] + (y0 + y1) * cross).alias("my"),
-        )
+        return F.struct((x0 * y1 - x1 * y0).alias("c"), (x0 + x1).alias("sx"), (y0 + y1).alias("sy"))
 
-    return F.aggregate(edges, zero, step)
+    return F.zip_with(F.slice(ring, 1, n - 1), F.slice(ring, 2, n - 1), edge)
 
 
-def centroid(geometry) -> Column:
-    """Area-weighted planar centroid and area: struct(cx, cy, area).
+def _sum(arr: Column, term) -> Column:
+    return F.aggregate(arr, F.lit(0.0), lambda acc, e: acc + term(e))
 
-    The region of each part is its first ring minus its later rings, whatever their winding.
-    Coordinates are shifted to the geometry's first vertex before summing, which keeps the
-    shoelace products small for projected coordinates in the millions. All fields are NULL for
-    a NULL geometry or a zero area.
+
+def ring_moments(geometry) -> Column:
+    """Shoelace moments of every ring, flattened over parts: array of struct(role, a, mx, my).
+
+    ``a`` is twice the signed area and ``mx``, ``my`` six times the signed first moments, all
+    relative to the geometry's first vertex (which keeps the products small for projected
+    coordinates in the millions). ``role`` is +1 for a part's first ring and -1 for its holes.
     """
     g = _col(geometry)
     first = F.get(F.get(F.get(g, 0), 0), 0)
     ox, oy = first[0], first[1]
-    rings = F.flatten(
-        F.transform(
-            g,
-            lambda part: F.transform(
-                part,
-                lambda ring, k: F.struct(
-                    F.when(k == 0, F.lit(1.0)).otherwise(F.lit(-1.0)).alias("role"),
-                    _ring_moments(ring, ox, oy).alias("m"),
-                ),
-            ),
-        )
-    )
-    zero = F.struct(F.lit(0.0).alias("area"), F.lit(0.0).alias("mx"), F.lit(0.0).alias("my"))
 
-    def add(acc: Column, r: Column) -> Column:
-        a = r["m"]["a"]
-        sign = F.signum(a)
+    def ring_stats(ring: Column, k: Column) -> Column:
+        edges = _edge_terms(ring, ox, oy)
         return F.struct(
-            (acc["area"] + r["role"] * F.abs(a) / 2).alias("area"),
-            (acc["mx"] + r["role"] * sign * r["m"]["mx"] / 6).alias("mx"),
-            (acc["my"] + r["role"] * sign * r["m"]["my"] / 6).alias("my"),
+            F.when(k == 0, F.lit(1.0)).otherwise(F.lit(-1.0)).alias("role"),
+            _sum(edges, lambda e: e["c"]).alias("a"),
+            _sum(edges, lambda e: e["sx"] * e["c"]).alias("mx"),
+            _sum(edges, lambda e: e["sy"] * e["c"]).alias("my"),
         )
 
-    total = F.aggregate(rings, zero, add)
-    ok = total["area"] != 0
-    return F.struct(
-        F.when(ok, total["mx"] / total["area"] + ox).alias("cx"),
-        F.when(ok, total["my"] / total["area"] + oy).alias("cy"),
-        F.when(ok, total["area"]).alias("area"),
-    )
+    return F.flatten(F.transform(g, lambda part: F.transform(part, ring_stats)))
+
+
+def with_centroid(df: DataFrame, geometry: str = "geometry", prefix: str = "") -> DataFrame:
+    """Add the area-weighted planar centroid and area of ``geometry``: ``cx``, ``cy``, ``area``.
+
+    The region of each part is its first ring minus its later rings, whatever their winding.
+    All three are NULL for a NULL geometry or a zero area. Each step is its own projection so
+    that no nested expression is evaluated more than once per row.
+    """
+    g = F.col(geometry)
+    first = F.get(F.get(F.get(g, 0), 0), 0)
+    step1 = df.withColumns({"_rings": ring_moments(g), "_ox": first[0], "_oy": first[1]})
+    signed = F.signum
+    step2 = step1.withColumns({
+        "_area": _sum(F.col("_rings"), lambda r: r["role"] * F.abs(r["a"]) / 2),
+        "_mx": _sum(F.col("_rings"), lambda r: r["role"] * signed(r["a"]) * r["mx"] / 6),
+        "_my": _sum(F.col("_rings"), lambda r: r["role"] * signed(r["a"]) * r["my"] / 6),
+    })
+    ok = F.col("_area") != 0
+    return step2.withColumns({
+        f"{prefix}cx": F.when(ok, F.col("_mx") / F.col("_area") + F.col("_ox")),
+        f"{prefix}cy": F.when(ok, F.col("_my") / F.col("_area") + F.col("_oy")),
+        f"{prefix}area": F.when(ok, F.col("_area")),
+    }).drop("_rings", "_ox", "_oy", "_area", "_mx", "_my")
 
 
 def signed_area(ring) -> Column:
     """Signed area of a closed ring (positive when counter-clockwise)."""
     r = _col(ring)
     first = F.get(r, 0)
-    return _ring_moments(r, first[0], first[1])["a"] / 2
+    return _sum(_edge_terms(r, first[0], first[1]), lambda e: e["c"]) / 2
 
 
 def orient_for_geojson(geometry) -> Column:

@@ -6,11 +6,11 @@ Boundaries are stored in Web Mercator metres and converted to degrees with colum
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxatlas.functions.colors import choropleth_fill
-from rxatlas.functions.geometry import WGS84, centroid, orient_for_geojson, to_wgs84
+from rxatlas.functions.geometry import WGS84, orient_for_geojson, to_wgs84, with_centroid
 from rxatlas.functions.rates import round_half_even
 from rxatlas.plans.deaths import overdose_metrics
 from rxatlas.tables import Tables
@@ -58,16 +58,13 @@ def reproject_wgs84(shapes: DataFrame) -> DataFrame:
 
 def county_centroids(shapes: DataFrame) -> DataFrame:
     """Planar area-weighted centroid and area of every boundary, in its stored coordinates."""
-    return shapes.select("geoid", centroid("geometry").alias("c")).select(
-        "geoid", F.col("c.cx").alias("cx"), F.col("c.cy").alias("cy"), F.col("c.area").alias("area")
-    )
+    return with_centroid(shapes.select("geoid", "geometry")).select("geoid", "cx", "cy", "area")
 
 
 def map_center(shapes: DataFrame, geoid: str = "47001") -> DataFrame:
     """Centre for the map: the centroid of one county after conversion to degrees, latitude first."""
     one = reproject_wgs84(shapes.where(F.col("geoid") == geoid))
-    c = centroid("geometry")
-    return one.select(c.cy.alias("lat"), c.cx.alias("lon"))
+    return with_centroid(one).select(F.col("cy").alias("lat"), F.col("cx").alias("lon"))
 
 
 def overdose_geo_panel(t: Tables, metrics: DataFrame | None = None) -> DataFrame:
@@ -118,12 +115,13 @@ def metric_ranges(slices: DataFrame) -> DataFrame:
 def choropleth_style(slices: DataFrame) -> DataFrame:
     """Fill colour and opacity of every county on each metric-year map.
 
-    The ramp runs from the slice minimum to its maximum; the (small) ranges table is joined back.
+    The ramp runs from the slice minimum to its maximum, taken over a window per (metric, year):
+    one window partition is one map, so it holds one row per county.
     """
-    ranges = metric_ranges(slices)
-    joined = slices.join(F.broadcast(ranges), ["metric", "year"], "left")
-    fill, opacity = choropleth_fill("value", "min_value", "max_value")
-    return joined.select("metric", "year", "fipscounty", "value", fill.alias("fill"), opacity.alias("opacity"))
+    w = Window.partitionBy("metric", "year")
+    ranged = slices.withColumns({"_lo": F.min("value").over(w), "_hi": F.max("value").over(w)})
+    fill, opacity = choropleth_fill("value", "_lo", "_hi")
+    return ranged.select("metric", "year", "fipscounty", "value", fill.alias("fill"), opacity.alias("opacity"))
 
 
 def geojson_features(panel: DataFrame) -> DataFrame:

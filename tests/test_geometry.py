@@ -8,7 +8,7 @@ import math
 import numpy as np
 import pytest
 
-from rxatlas.functions.geometry import EARTH_RADIUS, centroid, signed_area
+from rxatlas.functions.geometry import EARTH_RADIUS, signed_area, with_centroid
 from rxatlas.plans import maps
 from rxatlas.tables import Tables
 
@@ -111,7 +111,6 @@ def test_geojson_rings_follow_the_right_hand_rule(spark):
     assert len(parsed["coordinates"][0]) == 2
 
 
-def test_centroid_column_is_struct(spark):
+def test_centroid_keeps_other_columns(spark):
     df = spark.createDataFrame([("t", [[[[0.0, 0.0], [4.0, 0.0], [0.0, 3.0], [0.0, 0.0]]]], 1)], SCHEMA)
-    assert [f.name for f in df.select(centroid("geometry").alias("c")).schema["c"].dataType.fields] == [
-        "cx", "cy", "area"]
+    assert with_centroid(df, prefix="c_").columns == ["geoid", "geometry", "srid", "c_cx", "c_cy", "c_area"]
