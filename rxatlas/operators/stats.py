@@ -102,22 +102,30 @@ def describe_numeric(df: DataFrame, cols: Sequence[str], exact: bool = True, acc
     One row per column, named ``column_name``, in the order given.
     """
     long = to_long(df, cols)
-    stats = long.groupBy("column_name").agg(
+    moments = [
         F.count("value").alias("count"),
         F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("std"),
         F.min("value").alias("min"),
         F.max("value").alias("max"),
-    )
-    qfun = exact_quantiles if exact else approx_quantiles
-    q = qfun(long) if exact else qfun(long, accuracy=accuracy)
-    wide_q = q.groupBy("column_name").agg(
-        *[F.max(F.when(F.col("q") == p, F.col("quantile"))).alias(f"p{int(p * 100)}") for p in QUARTILES]
-    )
+    ]
+    names = [f"p{int(p * 100)}" for p in QUARTILES]
+    if exact:
+        stats = long.groupBy("column_name").agg(*moments)
+        q = exact_quantiles(long)
+        wide_q = q.groupBy("column_name").agg(
+            *[F.max(F.when(F.col("q") == p, F.col("quantile"))).alias(n) for p, n in zip(QUARTILES, names)]
+        )
+        stats = stats.join(wide_q, "column_name", "left")
+    else:
+        # one pass: the moments and the quantile sketch are merged in the same aggregation
+        sketch = F.percentile_approx("value", list(QUARTILES), accuracy)
+        stats = long.groupBy("column_name").agg(*moments, sketch.alias("_qs")).select(
+            "*", *[F.col("_qs")[i].alias(n) for i, n in enumerate(names)]
+        )
     order = F.array_position(F.array(*[F.lit(c) for c in cols]), F.col("column_name"))
     return (
-        stats.join(wide_q, "column_name", "left")
-        .orderBy(order)
+        stats.orderBy(order)
         .select("column_name", "count", "mean", "std", "min", "p25", "p50", "p75", "max")
     )
 

@@ -7,8 +7,8 @@ once per opioid row; ``drugs="unique"`` counts each name once.
 
 Plan shape, chosen for a fact table that is far larger than everything else:
 
-1. The catalogue is reduced to one row per brand name with its multiplicity (a few thousand
-   rows), so the fact join is a broadcast hash join with no shuffle of the fact.
+1. The opioid rows of the catalogue (a few thousand, bounded by the drug list, not by the data)
+   are broadcast, so the fact join is a broadcast hash join with no shuffle of the fact.
 2. Claims are summed per prescriber (and generic, where asked) before meeting the prescriber
    table. Partial aggregation runs map-side, so a prescriber holding a third of all rows still
    sends only one partial row per task; the join then sees one row per prescriber.
@@ -30,15 +30,17 @@ RATE_COLUMNS = ["fipscounty", "county", "state", "population", "tot_opioid_scrip
 
 
 def opioid_catalogue(t: Tables, by: tuple[str, ...] = (), drugs: str = "all") -> DataFrame:
-    """Opioid brand names with how many times each claim counts.
+    """Opioid brand names, one row per time a claim of that name counts (column ``mult`` = 1).
 
-    ``drugs="all"``: every catalogue row flagged ``Y`` counts (``mult`` rows per name and ``by``
-    group). ``drugs="unique"``: a name is an opioid if any of its rows is flagged ``Y`` and counts
-    once (``by`` is not allowed then, as a name may have several generics).
+    ``drugs="all"``: every catalogue row flagged ``Y`` counts, so a name listed twice counts
+    twice. ``drugs="unique"``: a name is an opioid if any of its rows is flagged ``Y`` and counts
+    once (``by`` is not allowed then, as a name may have several generics). The catalogue is
+    small (thousands of rows) and is broadcast into the fact join; the few extra rows from
+    repeated names are absorbed by the per-prescriber partial aggregation that follows.
     """
     opioid = t.drug.where(F.col("opioid_drug_flag") == "Y")
     if drugs == "all":
-        return opioid.groupBy("drug_name", *by).agg(F.count(F.lit(1)).alias("mult"))
+        return opioid.select("drug_name", *by, F.lit(1).cast("bigint").alias("mult"))
     if drugs == "unique":
         if by:
             raise ValueError("per-generic splits need drugs='all'")
@@ -51,7 +53,7 @@ def opioid_claims_by_prescriber(t: Tables, by: tuple[str, ...] = (), drugs: str
     catalogue = opioid_catalogue(t, by, drugs)
     return (
         t.prescription.select("npi", "drug_name", "total_claim_count")
-        .join(catalogue, "drug_name")
+        .join(F.broadcast(catalogue), "drug_name")
         .groupBy("npi", *by)
         .agg(
             F.sum(F.col("total_claim_count") * F.col("mult")).alias("claims"),
