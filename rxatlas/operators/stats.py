@@ -38,20 +38,43 @@ def to_long(df: DataFrame, cols: Sequence[str], by: Sequence[str] = (), name: st
     return wide.unpivot(list(by), list(cols), name, value)
 
 
-def exact_quantiles(long: DataFrame, qs: Sequence[float] = QUARTILES, key: str = "column_name",
-                    value: str = "value", partitions: int | None = None) -> DataFrame:
+def value_counts(long: DataFrame, key: str = "column_name", value: str = "value",
+                 partitions: int | None = None) -> DataFrame:
+    """Distinct non-NULL values per key with their multiplicity ``_c``, range-partitioned on
+    (key, value) and stored with their partition number ``_b`` (checkpointed, so every later
+    step sees the same partitioning). A value held by a third of the rows is one row here."""
+    n_parts = partitions or max(int(long.sparkSession.conf.get("spark.sql.shuffle.partitions")), 8)
+    counts = long.where(F.col(value).isNotNull()).groupBy(key, value).agg(F.count(F.lit(1)).alias("_c"))
+    return materialize(counts.repartitionByRange(n_parts, key, value).withColumn("_b", F.spark_partition_id()))
+
+
+def moments_from_counts(tagged: DataFrame, key: str = "column_name", value: str = "value") -> DataFrame:
+    """count, mean, sample std, min and max per key from ``value_counts`` (two passes over the
+    distinct values: the mean first, then the squared deviations from it)."""
+    first = tagged.groupBy(key).agg(
+        F.sum("_c").alias("count"),
+        (F.sum(F.col(value) * F.col("_c")) / F.sum("_c")).alias("mean"),
+        F.min(value).alias("min"),
+        F.max(value).alias("max"),
+    )
+    spread = tagged.join(F.broadcast(first.select(key, "mean")), key).groupBy(key).agg(
+        F.sum(F.col("_c") * (F.col(value) - F.col("mean")) ** 2).alias("_ss")
+    )
+    return first.join(spread, key).select(
+        key, "count", "mean",
+        F.when(F.col("count") >= 2, F.sqrt(F.col("_ss") / (F.col("count") - 1))).alias("std"),
+        "min", "max",
+    )
+
+
+def exact_quantiles(tagged: DataFrame, qs: Sequence[float] = QUARTILES, key: str = "column_name",
+                    value: str = "value") -> DataFrame:
     """Exact quantiles of ``value`` per ``key`` by linear interpolation (position q*(n-1) from 0).
 
-    Returns (key, q, quantile) for keys with at least one non-NULL value. The distinct values
-    (with their multiplicities) are range-partitioned on (key, value); per-partition totals give
-    each partition's first rank, which locates the partitions holding the wanted ranks, and only
-    those partitions are ordered to read the values off. A value held by a third of the rows is
-    a single distinct row here, so no partition is overloaded by it.
+    ``tagged`` comes from ``value_counts``. Per-partition totals give each partition's first
+    rank, which locates the partitions holding the wanted ranks, and only those partitions are
+    ordered to read the values off. Returns (key, q, quantile).
     """
-    n_parts = partitions or max(int(long.sparkSession.conf.get("spark.sql.shuffle.partitions")), 8)
-    counts = long.where(F.col(value).isNotNull()).groupBy(key, value).agg(F.count(F.lit(1)).alias("_c"))
-    # partition ids are stored with the rows, so every later step sees the same partitioning
-    tagged = materialize(counts.repartitionByRange(n_parts, key, value).withColumn("_b", F.spark_partition_id()))
     per_bucket = tagged.groupBy(key, "_b").agg(F.sum("_c").alias("_bc"))
     before = Window.partitionBy(key).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     per_bucket = per_bucket.withColumn("_start", F.coalesce(F.sum("_bc").over(before), F.lit(0)))
@@ -102,6 +125,7 @@ def describe_numeric(df: DataFrame, cols: Sequence[str], exact: bool = True, acc
     One row per column, named ``column_name``, in the order given.
     """
     long = to_long(df, cols)
+    names = [f"p{int(p * 100)}" for p in QUARTILES]
     moments = [
         F.count("value").alias("count"),
         F.avg("value").alias("mean"),
@@ -109,14 +133,20 @@ def describe_numeric(df: DataFrame, cols: Sequence[str], exact: bool = True, acc
         F.min("value").alias("min"),
         F.max("value").alias("max"),
     ]
-    names = [f"p{int(p * 100)}" for p in QUARTILES]
     if exact:
-        stats = long.groupBy("column_name").agg(*moments)
-        q = exact_quantiles(long)
+        # one scan of the input: every statistic comes from the per-value counts
+        tagged = value_counts(long)
+        q = exact_quantiles(tagged)
         wide_q = q.groupBy("column_name").agg(
             *[F.max(F.when(F.col("q") == p, F.col("quantile"))).alias(n) for p, n in zip(QUARTILES, names)]
         )
-        stats = stats.join(wide_q, "column_name", "left")
+        spark = df.sparkSession
+        all_columns = spark.createDataFrame([(c,) for c in cols], "column_name string")
+        stats = (
+            all_columns.join(moments_from_counts(tagged), "column_name", "left")
+            .join(wide_q, "column_name", "left")
+            .withColumn("count", F.coalesce(F.col("count"), F.lit(0)).cast("bigint"))
+        )
     else:
         # one pass: the moments and the quantile sketch are merged in the same aggregation
         sketch = F.percentile_approx("value", list(QUARTILES), accuracy)
