@@ -124,7 +124,8 @@ def describe_numeric(df: DataFrame, cols: Sequence[str], exact: bool = True, acc
 
     One row per column, named ``column_name``, in the order given.
     """
-    long = to_long(df, cols)
+    # one row per input row and column, keyed by the column's position (a cheap integer key)
+    long = df.select(F.posexplode(F.array(*[_clean(F.col(c)) for c in cols])).alias("column_name", "value"))
     names = [f"p{int(p * 100)}" for p in QUARTILES]
     moments = [
         F.count("value").alias("count"),
@@ -141,11 +142,12 @@ def describe_numeric(df: DataFrame, cols: Sequence[str], exact: bool = True, acc
             *[F.max(F.when(F.col("q") == p, F.col("quantile"))).alias(n) for p, n in zip(QUARTILES, names)]
         )
         spark = df.sparkSession
-        all_columns = spark.createDataFrame([(c,) for c in cols], "column_name string")
+        all_columns = spark.createDataFrame(list(enumerate(cols)), "column_name int, _name string")
         stats = (
             all_columns.join(moments_from_counts(tagged), "column_name", "left")
             .join(wide_q, "column_name", "left")
             .withColumn("count", F.coalesce(F.col("count"), F.lit(0)).cast("bigint"))
+            .drop("_name")
         )
     else:
         # one pass: the moments and the quantile sketch are merged in the same aggregation
@@ -153,10 +155,10 @@ def describe_numeric(df: DataFrame, cols: Sequence[str], exact: bool = True, acc
         stats = long.groupBy("column_name").agg(*moments, sketch.alias("_qs")).select(
             "*", *[F.col("_qs")[i].alias(n) for i, n in enumerate(names)]
         )
-    order = F.array_position(F.array(*[F.lit(c) for c in cols]), F.col("column_name"))
+    label = F.element_at(F.array(*[F.lit(c) for c in cols]), F.col("column_name") + 1)
     return (
-        stats.orderBy(order)
-        .select("column_name", "count", "mean", "std", "min", "p25", "p50", "p75", "max")
+        stats.orderBy("column_name")
+        .select(label.alias("column_name"), "count", "mean", "std", "min", "p25", "p50", "p75", "max")
     )
 
 
