@@ -29,10 +29,13 @@ def rate_per(num, den, per: int = 10000, digits: int = 6) -> Column:
     n = _col(num).cast(_WHOLE)
     d = _col(den).cast(_WHOLE)
     scale = 10**digits
-    # floor((2|n|*per*10^digits + d) / 2d) is |n|/d*per rounded half up at `digits` decimals
-    magnitude = F.call_function("div", F.abs(n) * F.lit(2 * per * scale) + d, d * F.lit(2))
-    signed = F.when(n < 0, -magnitude).otherwise(magnitude)
-    return F.when(d > 0, signed.cast("double") / F.lit(float(scale)))
+    # floor((2|n|*per*10^digits + d) / 2d) is |n|/d*per*10^digits rounded half up. The floor is
+    # taken as (a - a mod b) / b, an exact decimal division (no 64-bit intermediate to overflow).
+    a = F.abs(n) * F.lit(2 * per * scale).cast(_WHOLE) + d
+    b = d * F.lit(2).cast(_WHOLE)
+    magnitude = (a - a % b) / b
+    value = (magnitude / F.lit(scale).cast(_WHOLE)).cast("double")
+    return F.when(d > 0, F.when(n < 0, -value).otherwise(value))
 
 
 def percent_of(part, whole, digits: int = 2) -> Column:
