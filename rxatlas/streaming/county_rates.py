@@ -1,7 +1,8 @@
 """County opioid rates kept current while prescription rows arrive.
 
 New prescription files land in a folder. Each micro-batch joins its rows to the (static) opioid
-catalogue and prescriber-to-county lookup and adds the claims to a per-county running sum held in
+catalogue and prescriber-to-county lookup (stored once when the query starts; restart the query
+to pick up a new prescriber file) and adds the claims to a per-county running sum held in
 Spark's state store. State is one row per county, however many rows arrive. After every batch the
 complete per-county result is turned into rates and written as a new version of the result table
 (``rxatlas.sources.tables.replace_table``), so readers always see a whole result.
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rxatlas.functions.rates import rate_per
+from rxatlas.operators.materialize import materialize
 from rxatlas.plans.crosswalk import zip_to_county
 from rxatlas.plans.prescribing import RATE_COLUMNS, opioid_catalogue, prescriber_counties
 from rxatlas.sources.tables import replace_table
@@ -40,7 +42,8 @@ def start_county_rate_stream(t: Tables, rows: DataFrame, table_path: str, checkp
     """
     spark = t.spark
     catalogue = opioid_catalogue(t)
-    counties = prescriber_counties(t, zip_to_county(t, state))
+    # the prescriber-to-county lookup is static: computed once here, not in every micro-batch
+    counties = materialize(prescriber_counties(t, zip_to_county(t, state)))
     sums = (
         rows.select("npi", "drug_name", "total_claim_count")
         .join(F.broadcast(catalogue), "drug_name")
