@@ -63,10 +63,15 @@ def opioid_claims_by_prescriber(t: Tables, by: tuple[str, ...] = (), drugs: str
 
 
 def prescriber_counties(t: Tables, lookup: DataFrame) -> DataFrame:
-    """(npi, fipscounty) for prescribers whose ZIP is in ``lookup``; a tied ZIP gives several rows."""
+    """(npi, fipscounty) for prescribers whose ZIP is in ``lookup``; a tied ZIP gives several rows.
+
+    The lookup is bounded by geography (at most one row per ZIP and overlapping county), so it is
+    the side that is broadcast; the prescriber table, which grows with the data, streams past it
+    and a ZIP holding a large share of prescribers causes no skew.
+    """
     return (
         t.prescriber.select("npi", F.col("nppes_provider_zip5").alias("zip"))
-        .join(lookup.select("zip", "fipscounty"), "zip")
+        .join(F.broadcast(lookup.select("zip", "fipscounty")), "zip")
         .select("npi", "fipscounty")
     )
 

@@ -66,3 +66,30 @@ def test_filters_reach_the_scan(spark, data_dir):
 def test_skew_handling_is_on(spark):
     assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
     assert spark.conf.get("spark.sql.adaptive.skewJoin.enabled") == "true"
+
+
+def _broadcast_subtrees(plan: str) -> list[str]:
+    """The text of every subtree below a BroadcastExchange (lines indented deeper than it)."""
+    lines = plan.splitlines()
+    out = []
+    for i, line in enumerate(lines):
+        at = line.find("BroadcastExchange")
+        if at < 0:
+            continue
+        sub = []
+        for child in lines[i + 1:]:
+            if len(child) - len(child.lstrip(" :+-")) <= at:
+                break
+            sub.append(child)
+        out.append("\n".join(sub))
+    return out
+
+
+@pytest.mark.parametrize("name", ["county_opioid_rate", "county_generic_rate", "county_opioid_rate_single"])
+def test_tables_that_grow_are_never_broadcast(spark, data_dir, name):
+    # prescriber and prescription grow with the data; only the bounded lookups may be broadcast
+    plan = _plan(getattr(jobs, name)(spark, str(data_dir / "sf0.01")))
+    subtrees = _broadcast_subtrees(plan)
+    assert subtrees
+    for sub in subtrees:
+        assert "prescriber.parquet" not in sub and "prescription.parquet" not in sub
