@@ -147,6 +147,10 @@ def specialty_claim_share(spark: SparkSession, path: str) -> DataFrame:
     return providers.specialty_claim_share(_t(spark, path))
 
 
+def prescriber_opioid_outliers(spark: SparkSession, path: str) -> DataFrame:
+    return providers.prescriber_opioid_outliers(_t(spark, path))
+
+
 def top_prescribers(spark: SparkSession, path: str) -> DataFrame:
     return providers.top_prescribers(_t(spark, path))
 

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxatlas.functions.rates import percent_of, rate_per
+from rxatlas.operators.joins import join_checked
+from rxatlas.operators.materialize import materialize
 from rxatlas.operators.totals import with_grand_totals, with_group_totals
 from rxatlas.plans.crosswalk import zip_to_populated_county
 from rxatlas.tables import Tables
@@ -135,6 +137,43 @@ def specialty_claim_share(t: Tables) -> DataFrame:
     )
 
 
+def prescriber_opioid_outliers(t: Tables, z: float = 3.0) -> DataFrame:
+    """Prescribers whose opioid share of claims lies at least ``z`` standard deviations above the
+    mean share of their specialty.
+
+    Shares come from ``prescriber_claim_split`` (opioid claims over all claims, prescribers with
+    claims only). Per specialty: the number of such prescribers, the mean and sample standard
+    deviation of their shares and the pooled share (opioid over all claims of the specialty). A
+    specialty needs two prescribers and a positive deviation to flag anyone; a NULL specialty is
+    a group of its own. Highest ``z_score`` first.
+
+    The per-prescriber split is stored once (one pass over the fact), the specialty statistics
+    are aggregated from it with partial aggregation (a specialty holding a third of all
+    prescribers is still one partial row per task), and they are joined back by broadcast when
+    they prove small, by shuffle otherwise.
+    """
+    split = materialize(prescriber_claim_split(t).where(F.col("ttl_claims") > 0))
+    per = split.withColumn("opioid_share", F.col("opioid_ttl_claims") / F.col("ttl_claims"))
+    stats = per.groupBy("specialty_description").agg(
+        F.count(F.lit(1)).alias("specialty_prescribers"),
+        (F.sum("opioid_ttl_claims") / F.sum("ttl_claims")).alias("specialty_share"),
+        F.avg("opioid_share").alias("specialty_mean_share"),
+        F.stddev_samp("opioid_share").alias("specialty_std_share"),
+    ).withColumnRenamed("specialty_description", "_spec")
+    joined = join_checked(per, stats, per["specialty_description"].eqNullSafe(stats["_spec"]))
+    score = (F.col("opioid_share") - F.col("specialty_mean_share")) / F.col("specialty_std_share")
+    return (
+        joined.where(F.col("specialty_std_share") > 0)
+        .withColumn("z_score", score)
+        .where(F.col("z_score") >= z)
+        .select(
+            "npi", "specialty_description", "ttl_claims", "opioid_ttl_claims", "opioid_share",
+            "specialty_prescribers", "specialty_share", "specialty_mean_share", "specialty_std_share", "z_score",
+        )
+        .orderBy(F.col("z_score").desc(), "npi")
+    )
+
+
 def top_prescribers(t: Tables, k: int = 10, state: str = "TN") -> DataFrame:
     """The ``k`` prescribers of ``state`` with the most opioid claims, ties to the smaller npi.
 

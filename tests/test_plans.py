@@ -86,8 +86,9 @@ def _broadcast_subtrees(plan: str) -> list[str]:
 
 
 @pytest.mark.parametrize("name", ["county_opioid_rate", "county_generic_rate", "county_opioid_rate_single"])
-def test_tables_that_grow_are_never_broadcast(spark, data_dir, name):
-    # prescriber and prescription grow with the data; only the bounded lookups may be broadcast
+def test_prescribers_stream_past_the_zip_lookup(spark, data_dir, name):
+    # prescriber and prescription grow with the data: the bounded ZIP lookup and catalogue are the
+    # broadcast sides, and at this size the per-prescriber join stays a shuffle join
     plan = _plan(getattr(jobs, name)(spark, str(data_dir / "sf0.01")))
     subtrees = _broadcast_subtrees(plan)
     assert subtrees
