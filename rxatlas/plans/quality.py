@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from rxatlas.functions.rates import percent_of
 from rxatlas.operators.joins import join_checked, key_coverage
+from rxatlas.operators.materialize import materialize
 from rxatlas.plans.crosswalk import zip_to_populated_county
 from rxatlas.tables import Tables
 
@@ -106,11 +107,13 @@ def unmatched_prescriptions(t: Tables) -> DataFrame:
 
     The fact is never shuffled: the catalogue names are broadcast, and the prescriber check uses
     the set of orphan npis, found by shuffling only the distinct npis of the fact against the
-    prescriber table. That set is broadcast when it proves small and joined by shuffle otherwise.
+    prescriber table. That set is stored once in the shared folder (so sizing it and joining it
+    do not each re-scan the fact), then broadcast when it proves small and joined by shuffle
+    otherwise.
     """
     fact = t.prescription.select("npi", "drug_name", "total_claim_count", "total_drug_cost")
     names = t.drug.select("drug_name").distinct().withColumn("_has_drug", F.lit(True))
-    orphans = (
+    orphans = materialize(
         fact.select("npi").distinct()
         .join(t.prescriber.select("npi"), "npi", "left_anti")
         .withColumn("_no_prescriber", F.lit(True))
