@@ -66,7 +66,7 @@ def append_with_ids(spark: SparkSession, rows: DataFrame, path: str, schema, ord
 
 
 def _versions(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema("version BIGINT").parquet(f"{path}/_log")
+    return spark.read.schema("version BIGINT, batch BIGINT").parquet(f"{path}/_log")
 
 
 def current_version(spark: SparkSession, path: str) -> int | None:
@@ -76,21 +76,31 @@ def current_version(spark: SparkSession, path: str) -> int | None:
     return _versions(spark, path).agg(F.max("version")).first()[0]
 
 
-def replace_table(spark: SparkSession, df: DataFrame, path: str) -> int:
+def replace_table(spark: SparkSession, df: DataFrame, path: str, batch: int | None = None) -> int:
     """Write ``df`` as the new content of the versioned table at ``path``; returns the version.
 
     The data is fully written before the version is committed to the log. A folder left by a
     run that failed before committing is skipped (never reused or deleted), so a replayed run
-    writes to a fresh version.
+    writes to a fresh version. ``batch`` (a stream's batch id) is recorded with the version, so
+    a replayed batch can tell that it was already applied (``last_batch``).
     """
     version = (current_version(spark, path) or 0) + 1
     while path_exists(spark, f"{path}/v={version}"):
         version += 1
     df.write.mode("errorifexists").parquet(f"{path}/v={version}")
-    spark.createDataFrame([(version,)], "version BIGINT").write.mode("append").parquet(f"{path}/_log")
+    spark.createDataFrame([(version, batch)], "version BIGINT, batch BIGINT").write.mode("append").parquet(
+        f"{path}/_log"
+    )
     return version
 
 
+def last_batch(spark: SparkSession, path: str) -> int | None:
+    """The highest batch id committed to the versioned table at ``path``, or None if there is none."""
+    if not path_exists(spark, f"{path}/_log"):
+        return None
+    return _versions(spark, path).agg(F.max("batch")).first()[0]
+
+
 def read_versioned_table(spark: SparkSession, path: str) -> DataFrame:
     """The content of the highest committed version."""
     version = current_version(spark, path)

@@ -1,15 +1,20 @@
 """County opioid rates kept current while prescription rows arrive.
 
-New prescription files land in a folder. Each micro-batch joins its rows to the (static) opioid
-catalogue and prescriber-to-county lookup (stored once when the query starts; restart the query
-to pick up a new prescriber file) and adds the claims to a per-county running sum held in
-Spark's state store. State is one row per county, however many rows arrive. After every batch the
-complete per-county result is turned into rates and written as a new version of the result table
-(``rxatlas.sources.tables.replace_table``), so readers always see a whole result.
+New prescription files land in a folder. Each micro-batch is handled as a small batch job:
 
-Restarting with the same checkpoint folder resumes after the last committed batch: a batch that
-was running when the query stopped is replayed with the same id and its table version simply
-written again, so no row is lost or counted twice.
+1. its rows meet the broadcast opioid catalogue and are summed per prescriber (partial
+   aggregation first, so a prescriber holding a third of the batch is still one row per task);
+2. the per-prescriber sums meet the prescriber-to-county table (stored once when the query
+   starts; restart the query to pick up a new prescriber file). The sums are the side that is
+   broadcast, after a size check, so the county table, which grows with the prescriber count,
+   is scanned but never shuffled per batch; a batch too large for that is joined by shuffle;
+3. the per-county sums of the batch are added to the running totals, which are the previous
+   version of the result table (one row per county), and the complete result is written as a
+   new version (``rxatlas.sources.tables.replace_table``), so readers always see a whole result.
+
+Exactly once: the batch id is committed with each version. A batch that is replayed after a
+stop (Spark replays the last batch if it had not recorded it as done) finds its id already
+committed and is skipped, so no row is lost or counted twice.
 """
 
 from __future__ import annotations
@@ -19,10 +24,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rxatlas.functions.rates import rate_per
+from rxatlas.operators.joins import join_checked
 from rxatlas.operators.materialize import materialize
 from rxatlas.plans.crosswalk import zip_to_county
 from rxatlas.plans.prescribing import RATE_COLUMNS, opioid_catalogue, prescriber_counties
-from rxatlas.sources.tables import replace_table
+from rxatlas.sources.tables import last_batch, read_versioned_table, replace_table
 from rxatlas.tables import SCHEMAS, Tables
 
 
@@ -44,29 +50,32 @@ def start_county_rate_stream(t: Tables, rows: DataFrame, table_path: str, checkp
     catalogue = opioid_catalogue(t)
     # the prescriber-to-county lookup is static: computed once here, not in every micro-batch
     counties = materialize(prescriber_counties(t, zip_to_county(t, state)))
-    sums = (
-        rows.select("npi", "drug_name", "total_claim_count")
-        .join(F.broadcast(catalogue), "drug_name")
-        .join(counties, "npi")
-        .groupBy("fipscounty")
-        .agg(F.sum(F.col("total_claim_count") * F.col("mult")).alias("tot_opioid_scripts"))
-    )
     attributes = t.fips_county.select("fipscounty", "county", "state").join(
         t.population.select("fipscounty", "population"), "fipscounty"
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
+        done = last_batch(spark, table_path)
+        if done is not None and batch_id <= done:
+            return
+        per_npi = materialize(
+            batch.select("npi", "drug_name", "total_claim_count")
+            .join(F.broadcast(catalogue), "drug_name")
+            .groupBy("npi")
+            .agg(F.sum(F.col("total_claim_count") * F.col("mult")).alias("tot_opioid_scripts"))
+        )
+        added = join_checked(counties, per_npi, "npi").select("fipscounty", "tot_opioid_scripts")
+        if done is not None:
+            previous = read_versioned_table(spark, table_path).select("fipscounty", "tot_opioid_scripts")
+            added = previous.unionByName(added)
+        totals = added.groupBy("fipscounty").agg(F.sum("tot_opioid_scripts").alias("tot_opioid_scripts"))
         result = (
-            batch.join(attributes, "fipscounty")
+            F.broadcast(totals).join(attributes, "fipscounty")
             .withColumn("scripts_per_10k", rate_per("tot_opioid_scripts", "population", 10000, 6))
             .select(*RATE_COLUMNS)
         )
-        replace_table(spark, result, table_path)
+        replace_table(spark, result, table_path, batch=batch_id)
 
-    writer = (
-        sums.writeStream.outputMode("complete")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(publish)
-    )
+    writer = rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(publish)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()

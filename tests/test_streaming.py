@@ -45,6 +45,33 @@ def test_county_rate_stream_survives_restart(spark, data_dir, scratch_dir):
     assert rows_of(got.toPandas()) == rows_of(want.toPandas())
 
 
+def test_county_rate_stream_replayed_batch_counts_once(spark, data_dir, scratch_dir):
+    path = str(data_dir / "sf0.01")
+    t = Tables(spark, path)
+    files = _split(spark, t.prescription, f"{scratch_dir}/parts", 2)
+    landing = Path(scratch_dir) / "landing"
+    landing.mkdir()
+    table, checkpoint = f"{scratch_dir}/table", f"{scratch_dir}/checkpoint"
+
+    def run():
+        rows = county_rates.prescription_stream(spark, str(landing), max_files_per_trigger=1)
+        county_rates.start_county_rate_stream(t, rows, table, checkpoint).awaitTermination()
+
+    for f in files:
+        shutil.copy(f, landing)
+    run()
+    # a stop after the table was written but before the stream recorded the batch as done:
+    # the restarted stream replays that batch, which must not add its rows again
+    commit_dir = Path(checkpoint, "commits")
+    last = max(int(p.name) for p in commit_dir.iterdir() if p.name.isdigit())
+    (commit_dir / str(last)).unlink()
+    (commit_dir / f".{last}.crc").unlink(missing_ok=True)
+    run()
+    got = read_versioned_table(spark, table)
+    want = prescribing.county_opioid_rate(t)
+    assert rows_of(got.toPandas()) == rows_of(want.toPandas())
+
+
 def test_overdose_stream_takes_late_revisions(spark, data_dir, scratch_dir):
     path = str(data_dir / "odd")
     t = Tables(spark, path)
