@@ -309,6 +309,10 @@ def county_opioid_rate_overall(spark: SparkSession, path: str) -> DataFrame:
     return prescribing.county_opioid_rate_overall(_t(spark, path))
 
 
+def county_opioid_rate_all_states(spark: SparkSession, path: str) -> DataFrame:
+    return prescribing.county_opioid_rate_all_states(_t(spark, path))
+
+
 def county_opioid_cost(spark: SparkSession, path: str) -> DataFrame:
     return prescribing.county_opioid_cost(_t(spark, path))
 

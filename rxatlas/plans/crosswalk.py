@@ -40,6 +40,12 @@ def zip_to_county(t: Tables, state: str = "TN") -> DataFrame:
     return top_with_ties(in_state, "zip", "tot_ratio").select(*COLUMNS)
 
 
+def zip_to_county_by_state(t: Tables) -> DataFrame:
+    """``zip_to_county`` for every state at once: each ZIP, within each state it touches, to that
+    state's counties of highest ratio (ties kept). A ZIP spanning two states has a row in each."""
+    return top_with_ties(_zip_counties(t), ["state", "zip"], "tot_ratio").select(*COLUMNS)
+
+
 def zip_to_county_single(t: Tables, state: str = "TN") -> DataFrame:
     """One in-state county per ZIP: highest ratio, ties to the lowest county code."""
     in_state = _zip_counties(t).where(F.col("state") == state)

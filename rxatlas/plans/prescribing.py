@@ -18,12 +18,12 @@ Plan shape, chosen for a fact table that is far larger than everything else:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxatlas.functions.rates import percent_of, rate_per
 from rxatlas.operators.totals import with_grand_totals
-from rxatlas.plans.crosswalk import zip_to_county, zip_to_county_overall, zip_to_county_single
+from rxatlas.plans.crosswalk import zip_to_county, zip_to_county_by_state, zip_to_county_overall, zip_to_county_single
 from rxatlas.tables import Tables
 
 RATE_COLUMNS = ["fipscounty", "county", "state", "population", "tot_opioid_scripts", "scripts_per_10k"]
@@ -126,6 +126,33 @@ def county_opioid_rate(t: Tables, state: str = "TN", drugs: str = "all", ordered
     return rates.orderBy(F.col("population").desc(), "fipscounty") if ordered else rates
 
 
+def county_opioid_rate_all_states(t: Tables) -> DataFrame:
+    """``county_opioid_rate`` for every county of every state in the delivery, in one plan.
+
+    Each ZIP is placed within each state it touches (``zip_to_county_by_state``), so a state's
+    rows equal ``county_opioid_rate`` for that state; a prescriber in a ZIP spanning two states
+    counts in both. ``state_rank`` ranks the counties of a state by rate, highest first (ties
+    share a rank). The window is over counties of one state, a table bounded by geography.
+    """
+    per_npi = opioid_claims_by_prescriber(t)
+    summed = (
+        per_npi.join(prescriber_counties(t, zip_to_county_by_state(t)), "npi")
+        .groupBy("fipscounty")
+        .agg(F.sum("claims").alias("tot_opioid_scripts"))
+    )
+    rates = (
+        summed.join(t.fips_county.select("fipscounty", "county", "state"), "fipscounty")
+        .join(t.population.select("fipscounty", "population"), "fipscounty")
+        .withColumn("scripts_per_10k", rate_per("tot_opioid_scripts", "population", 10000, 6))
+    )
+    in_state = Window.partitionBy("state").orderBy(F.col("scripts_per_10k").desc_nulls_last())
+    return (
+        rates.withColumn("state_rank", F.rank().over(in_state))
+        .select(*RATE_COLUMNS, "state_rank")
+        .orderBy("state", "state_rank", "fipscounty")
+    )
+
+
 def county_opioid_rate_unique_drugs(t: Tables, state: str = "TN") -> DataFrame:
     """``county_opioid_rate`` with each brand name counted once, whatever the catalogue repeats."""
     return county_opioid_rate(t, state, drugs="unique")
