@@ -19,6 +19,7 @@ committed and is skipped, so no row is lost or counted twice.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -58,23 +59,29 @@ def start_county_rate_stream(t: Tables, rows: DataFrame, table_path: str, checkp
         done = last_batch(spark, table_path)
         if done is not None and batch_id <= done:
             return
-        per_npi = materialize(
+        # kept for the size check and the join of this batch only, then released; the batch's
+        # files are replayed unchanged if a lost executor forces a recomputation
+        per_npi = (
             batch.select("npi", "drug_name", "total_claim_count")
             .join(F.broadcast(catalogue), "drug_name")
             .groupBy("npi")
             .agg(F.sum(F.col("total_claim_count") * F.col("mult")).alias("tot_opioid_scripts"))
+            .persist(StorageLevel.MEMORY_AND_DISK)
         )
-        added = join_checked(counties, per_npi, "npi").select("fipscounty", "tot_opioid_scripts")
-        if done is not None:
-            previous = read_versioned_table(spark, table_path).select("fipscounty", "tot_opioid_scripts")
-            added = previous.unionByName(added)
-        totals = added.groupBy("fipscounty").agg(F.sum("tot_opioid_scripts").alias("tot_opioid_scripts"))
-        result = (
-            F.broadcast(totals).join(attributes, "fipscounty")
-            .withColumn("scripts_per_10k", rate_per("tot_opioid_scripts", "population", 10000, 6))
-            .select(*RATE_COLUMNS)
-        )
-        replace_table(spark, result, table_path, batch=batch_id)
+        try:
+            added = join_checked(counties, per_npi, "npi").select("fipscounty", "tot_opioid_scripts")
+            if done is not None:
+                previous = read_versioned_table(spark, table_path).select("fipscounty", "tot_opioid_scripts")
+                added = previous.unionByName(added)
+            totals = added.groupBy("fipscounty").agg(F.sum("tot_opioid_scripts").alias("tot_opioid_scripts"))
+            result = (
+                F.broadcast(totals).join(attributes, "fipscounty")
+                .withColumn("scripts_per_10k", rate_per("tot_opioid_scripts", "population", 10000, 6))
+                .select(*RATE_COLUMNS)
+            )
+            replace_table(spark, result, table_path, batch=batch_id)
+        finally:
+            per_npi.unpersist()
 
     writer = rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(publish)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
