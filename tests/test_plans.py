@@ -18,7 +18,7 @@ FACT_QUERIES = [
     "county_opioid_rate", "county_generic_rate", "zip_generic_claims", "specialty_profile",
     "specialty_claim_share", "prescriber_claim_split", "claim_reconciliation", "claim_reconciliation_by_specialty",
     "high_prescribing_counties", "county_opioid_cost", "county_long_acting_share", "top_prescribers",
-    "describe_prescription_approx",
+    "describe_prescription_approx", "county_opioid_rate_all_states", "prescriber_opioid_outliers",
 ]
 
 
@@ -85,7 +85,9 @@ def _broadcast_subtrees(plan: str) -> list[str]:
     return out
 
 
-@pytest.mark.parametrize("name", ["county_opioid_rate", "county_generic_rate", "county_opioid_rate_single"])
+@pytest.mark.parametrize(
+    "name", ["county_opioid_rate", "county_generic_rate", "county_opioid_rate_single", "county_opioid_rate_all_states"]
+)
 def test_prescribers_stream_past_the_zip_lookup(spark, data_dir, name):
     # prescriber and prescription grow with the data: the bounded ZIP lookup and catalogue are the
     # broadcast sides, and at this size the per-prescriber join stays a shuffle join
