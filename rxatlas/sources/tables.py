@@ -76,15 +76,19 @@ def current_version(spark: SparkSession, path: str) -> int | None:
     return _versions(spark, path).agg(F.max("version")).first()[0]
 
 
-def replace_table(spark: SparkSession, df: DataFrame, path: str, batch: int | None = None) -> int:
+def replace_table(spark: SparkSession, df: DataFrame, path: str, batch: int | None = None,
+                  after: int | None = None) -> int:
     """Write ``df`` as the new content of the versioned table at ``path``; returns the version.
 
     The data is fully written before the version is committed to the log. A folder left by a
     run that failed before committing is skipped (never reused or deleted), so a replayed run
     writes to a fresh version. ``batch`` (a stream's batch id) is recorded with the version, so
-    a replayed batch can tell that it was already applied (``last_batch``).
+    a replayed batch can tell that it was already applied (``committed``). ``after`` is the
+    current version when the caller, the table's only writer, already knows it (0 for none); the
+    log is then not read again, which keeps a long-running stream from re-reading a log that
+    grows by one file per batch.
     """
-    version = (current_version(spark, path) or 0) + 1
+    version = ((current_version(spark, path) or 0) if after is None else after) + 1
     while path_exists(spark, f"{path}/v={version}"):
         version += 1
     df.write.mode("errorifexists").parquet(f"{path}/v={version}")
@@ -94,16 +98,18 @@ def replace_table(spark: SparkSession, df: DataFrame, path: str, batch: int | No
     return version
 
 
-def last_batch(spark: SparkSession, path: str) -> int | None:
-    """The highest batch id committed to the versioned table at ``path``, or None if there is none."""
+def committed(spark: SparkSession, path: str) -> tuple[int | None, int | None]:
+    """The highest committed version and the highest committed batch id of the versioned table
+    at ``path`` (None for either when there is none), from one read of the log."""
     if not path_exists(spark, f"{path}/_log"):
-        return None
-    return _versions(spark, path).agg(F.max("batch")).first()[0]
+        return None, None
+    row = _versions(spark, path).agg(F.max("version"), F.max("batch")).first()
+    return row[0], row[1]
 
 
-def read_versioned_table(spark: SparkSession, path: str) -> DataFrame:
-    """The content of the highest committed version."""
-    version = current_version(spark, path)
+def read_versioned_table(spark: SparkSession, path: str, version: int | None = None) -> DataFrame:
+    """The content of ``version``, by default the highest committed one."""
+    version = current_version(spark, path) if version is None else version
     if version is None:
         raise FileNotFoundError(f"no committed version under {path}")
     return spark.read.parquet(f"{path}/v={version}")

@@ -29,7 +29,7 @@ from rxatlas.operators.joins import join_checked
 from rxatlas.operators.materialize import materialize
 from rxatlas.plans.crosswalk import zip_to_county
 from rxatlas.plans.prescribing import RATE_COLUMNS, opioid_catalogue, prescriber_counties
-from rxatlas.sources.tables import last_batch, read_versioned_table, replace_table
+from rxatlas.sources.tables import committed, read_versioned_table, replace_table
 from rxatlas.tables import SCHEMAS, Tables
 
 
@@ -55,9 +55,13 @@ def start_county_rate_stream(t: Tables, rows: DataFrame, table_path: str, checkp
         t.population.select("fipscounty", "population"), "fipscounty"
     )
 
+    # the log is read once per query start; from then on this query is the table's only writer
+    # and tracks its own last version and batch (publish runs on the driver, one batch at a time)
+    version, done = committed(spark, table_path)
+    known = {"version": version, "batch": done}
+
     def publish(batch: DataFrame, batch_id: int) -> None:
-        done = last_batch(spark, table_path)
-        if done is not None and batch_id <= done:
+        if known["batch"] is not None and batch_id <= known["batch"]:
             return
         # kept for the size check and the join of this batch only, then released; the batch's
         # files are replayed unchanged if a lost executor forces a recomputation
@@ -70,16 +74,17 @@ def start_county_rate_stream(t: Tables, rows: DataFrame, table_path: str, checkp
         )
         try:
             added = join_checked(counties, per_npi, "npi").select("fipscounty", "tot_opioid_scripts")
-            if done is not None:
-                previous = read_versioned_table(spark, table_path).select("fipscounty", "tot_opioid_scripts")
-                added = previous.unionByName(added)
+            if known["version"] is not None:
+                previous = read_versioned_table(spark, table_path, known["version"])
+                added = previous.select("fipscounty", "tot_opioid_scripts").unionByName(added)
             totals = added.groupBy("fipscounty").agg(F.sum("tot_opioid_scripts").alias("tot_opioid_scripts"))
             result = (
                 F.broadcast(totals).join(attributes, "fipscounty")
                 .withColumn("scripts_per_10k", rate_per("tot_opioid_scripts", "population", 10000, 6))
                 .select(*RATE_COLUMNS)
             )
-            replace_table(spark, result, table_path, batch=batch_id)
+            known["version"] = replace_table(spark, result, table_path, batch=batch_id, after=known["version"] or 0)
+            known["batch"] = batch_id
         finally:
             per_npi.unpersist()
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from rxatlas.plans import loads, providers
 from rxatlas.sources.tables import (
-    create_table_if_absent, read_append_table, read_versioned_table, replace_table,
+    committed, create_table_if_absent, read_append_table, read_versioned_table, replace_table,
 )
 from rxatlas.tables import Tables
 
@@ -65,6 +65,24 @@ def test_failed_replace_leaves_previous_version(spark, scratch_dir):
     assert read_versioned_table(spark, table).count() == 3
 
 
+def test_known_version_skips_a_failed_attempt_and_records_the_batch(spark, scratch_dir):
+    table = f"{scratch_dir}/s"
+    assert committed(spark, table) == (None, None)
+    v1 = replace_table(spark, spark.range(5), table, batch=0, after=0)
+    assert committed(spark, table) == (v1, 0)
+    failing = spark.range(10).select(F.when(F.col("id") == 7, F.raise_error(F.lit("stop"))).otherwise(F.col("id")).alias("id"))
+    try:
+        replace_table(spark, failing, table, batch=1, after=v1)
+    except Exception:
+        pass
+    assert committed(spark, table) == (v1, 0)
+    v2 = replace_table(spark, spark.range(3), table, batch=1, after=v1)
+    assert v2 > v1 + 1  # the folder of the failed attempt is left alone, not reused
+    assert committed(spark, table) == (v2, 1)
+    assert read_versioned_table(spark, table).count() == 3
+    assert read_versioned_table(spark, table, v1).count() == 5
+
+
 def test_serial_ids_follow_npi(spark, data_dir):
     t = Tables(spark, str(data_dir / "sf0.01"))
     ids = loads.provider_serial_ids(t, start=100).orderBy("npi").toPandas()
