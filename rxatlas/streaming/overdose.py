@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rxatlas.sources.tables import replace_table
+from rxatlas.sources.tables import committed, replace_table
 from rxatlas.tables import SCHEMAS
 
 COLUMNS = ["fipscounty", "year", "overdose_deaths", "reported_at", "n_reports"]
@@ -50,8 +50,12 @@ def start_current_reports_stream(spark: SparkSession, reports: DataFrame, table_
         )
     )
 
+    # the table log is read once per query start; this query then tracks its own last version
+    known = {"version": committed(spark, table_path)[0] or 0}
+
     def publish(batch: DataFrame, batch_id: int) -> None:
-        replace_table(spark, batch.select(*COLUMNS), table_path)
+        known["version"] = replace_table(spark, batch.select(*COLUMNS), table_path, batch=batch_id,
+                                         after=known["version"])
 
     writer = current.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(publish)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
