@@ -46,6 +46,8 @@ def start_county_rate_stream(t: Tables, rows: DataFrame, table_path: str, checkp
     """Start the streaming query; ``rows`` is a streaming DataFrame of prescription rows.
 
     ``available_now`` processes what has landed and stops; otherwise the query keeps running.
+    ``table_path`` and ``checkpoint`` belong together: batch ids restart with a new checkpoint
+    folder, so a new checkpoint needs a new table, or its first batches would count as applied.
     """
     spark = t.spark
     catalogue = opioid_catalogue(t)
