@@ -29,7 +29,7 @@ from rxatlas.operators.joins import join_checked
 from rxatlas.operators.materialize import materialize
 from rxatlas.plans.crosswalk import zip_to_county
 from rxatlas.plans.prescribing import RATE_COLUMNS, opioid_catalogue, prescriber_counties
-from rxatlas.sources.tables import committed, read_versioned_table, replace_table
+from rxatlas.sources.tables import committed, path_exists, read_versioned_table, replace_table
 from rxatlas.tables import SCHEMAS, Tables
 
 
@@ -47,7 +47,8 @@ def start_county_rate_stream(t: Tables, rows: DataFrame, table_path: str, checkp
 
     ``available_now`` processes what has landed and stops; otherwise the query keeps running.
     ``table_path`` and ``checkpoint`` belong together: batch ids restart with a new checkpoint
-    folder, so a new checkpoint needs a new table, or its first batches would count as applied.
+    folder, so starting a table that already holds batches with an unused checkpoint folder raises
+    ``ValueError`` instead of skipping the new batches as already applied.
     """
     spark = t.spark
     catalogue = opioid_catalogue(t)
@@ -60,6 +61,8 @@ def start_county_rate_stream(t: Tables, rows: DataFrame, table_path: str, checkp
     # the log is read once per query start; from then on this query is the table's only writer
     # and tracks its own last version and batch (publish runs on the driver, one batch at a time)
     version, done = committed(spark, table_path)
+    if done is not None and not path_exists(spark, f"{checkpoint}/offsets"):
+        raise ValueError(f"{table_path} holds batches of another stream checkpoint than {checkpoint}")
     known = {"version": version, "batch": done}
 
     def publish(batch: DataFrame, batch_id: int) -> None:

@@ -6,6 +6,7 @@ import glob
 import shutil
 from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from rxatlas.plans import deaths, prescribing
@@ -72,6 +73,19 @@ def test_county_rate_stream_replayed_batch_counts_once(spark, data_dir, scratch_
     assert rows_of(got.toPandas()) == rows_of(want.toPandas())
 
 
+def test_county_rate_stream_refuses_a_table_of_another_checkpoint(spark, data_dir, scratch_dir):
+    t = Tables(spark, str(data_dir / "sf0.001"))
+    files = _split(spark, t.prescription, f"{scratch_dir}/parts", 1)
+    landing = Path(scratch_dir) / "landing"
+    landing.mkdir()
+    shutil.copy(files[0], landing)
+    table = f"{scratch_dir}/table"
+    rows = county_rates.prescription_stream(spark, str(landing))
+    county_rates.start_county_rate_stream(t, rows, table, f"{scratch_dir}/checkpoint").awaitTermination()
+    with pytest.raises(ValueError):
+        county_rates.start_county_rate_stream(t, rows, table, f"{scratch_dir}/other_checkpoint")
+
+
 def test_overdose_stream_takes_late_revisions(spark, data_dir, scratch_dir):
     path = str(data_dir / "odd")
     t = Tables(spark, path)
