@@ -8,10 +8,14 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on. AQE re-plans joins from runtime sizes (a side that turns out small
-# is broadcast, a skewed shuffle partition is split), and UTC keeps report timestamps stable.
+# is broadcast, a skewed shuffle partition is split) and merges small shuffle partitions up to
+# the advisory size rather than keeping as many as there are cores, and UTC keeps report
+# timestamps stable.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
