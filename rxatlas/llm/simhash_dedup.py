@@ -30,6 +30,13 @@ SPREAD = (((np.arange(256)[:, None] >> np.arange(8)) & 1).astype(np.uint8)).view
 ROWS, PAIRS = 500_000, 2_000_000
 
 
+def majority(hashes: np.ndarray) -> int:
+    """The bits that over half of some 64-bit hashes have, as a signed number."""
+    lanes = SPREAD[hashes.view(np.uint8).reshape(-1, 8)]
+    counts = np.add.reduceat(lanes, np.arange(0, len(hashes), 255), axis=0).view(np.uint8).reshape(-1, 64).sum(axis=0, dtype=np.int64)
+    return int(np.packbits(2 * counts > len(hashes), bitorder="little").view(np.int64)[0])
+
+
 def simhash(text: bytes | None, shingle: int = SHINGLE) -> int:
     """Fingerprint of a UTF-8 text as a signed 64-bit number; 0 if it has no words."""
     words = (text or b"").translate(LOWER).split()
@@ -43,9 +50,7 @@ def simhash(text: bytes | None, shingle: int = SHINGLE) -> int:
     hashes = np.array(
         [digest(joined[a:b], SEED) for a, b in zip(starts[:n].tolist(), ends[-n:].tolist())], dtype=np.uint64
     )
-    lanes = SPREAD[hashes.view(np.uint8).reshape(n, 8)]
-    counts = np.add.reduceat(lanes, np.arange(0, n, 255), axis=0).view(np.uint8).reshape(-1, 64).sum(axis=0, dtype=np.int64)
-    return int(np.packbits(2 * counts > n, bitorder="little").view(np.int64)[0])
+    return majority(hashes)
 
 
 def tree_links(prints: np.ndarray, shard: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
@@ -110,10 +115,11 @@ def stars(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         label = then
 
 
-def link_fingerprints(prints: DataFrame, radius: int = RADIUS) -> DataFrame:
+def link_fingerprints(prints: DataFrame, radius: int = RADIUS, close: bool = False) -> DataFrame:
     """Links ``a``, ``b`` that connect the distinct values of ``fingerprint`` within ``radius`` bits of each other.
 
-    A shard gives at most one link for each print that it holds, however many pairs are close.
+    A shard gives at most one link for each print that it holds, to the first of those it is connected
+    with. With ``close``, links are only between prints within the radius, as the search met them.
     """
     edges = np.linspace(0, 64, radius + 3).astype(int)
     masks = [((1 << int(b)) - (1 << int(a))) for a, b in zip(edges, edges[1:])]
@@ -131,9 +137,13 @@ def link_fingerprints(prints: DataFrame, radius: int = RADIUS) -> DataFrame:
             shard, value = shard[some], value[some]
             if not len(value):
                 return pa.RecordBatch.from_arrays([pa.array([], pa.int64())] * 2, names=["a", "b"])
-            label = stars(len(value), *tree_links(value.view(np.uint64), shard, radius))
-            linked = np.flatnonzero(label != np.arange(len(label)))
-            return pa.RecordBatch.from_arrays([pa.array(value[linked]), pa.array(value[label[linked]])], names=["a", "b"])
+            left, right = tree_links(value.view(np.uint64), shard, radius)
+            if not close:
+                label = stars(len(value), left, right)
+                left = np.flatnonzero(label != np.arange(len(label)))
+                right = label[left]
+            a, b = value[left], value[right]
+            return pa.RecordBatch.from_arrays([pa.array(np.maximum(a, b)), pa.array(np.minimum(a, b))], names=["a", "b"])
 
         held: list[tuple[np.ndarray, np.ndarray]] = []
         count = 0
