@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxatlas.llm.frames import add_columns
+from rxatlas.operators.materialize import materialize
 
 KINDS = ("email", "ip", "card", "phone")
 #: Documents whose spans the model learns from, on average, and the most spans of a kind.
@@ -211,7 +212,7 @@ def fit_segment_model(docs: DataFrame, sample: int = SAMPLE, key: str = "doc_id"
         return lambda texts: [[[{"kind": k, "value": t[a:b][:200]} for a, b, k in pattern_spans(t or "")] for t in texts]]
 
     found = add_columns(picked.select(F.col(text).alias("text")), [F.col("text")], start, "found array<struct<kind:string,value:string>>")
-    spans = found.select(F.explode("found").alias("f")).select("f.kind", "f.value").distinct()
+    spans = materialize(found.select(F.explode("found").alias("f")).select("f.kind", "f.value").distinct())
     return train({k: [r["value"] for r in spans.where(F.col("kind") == k).orderBy(F.xxhash64("value"), "value").limit(EXAMPLES).collect()] for k in KINDS})
 
 

@@ -206,10 +206,11 @@ def score_texts(docs: DataFrame, training: DataFrame, frequent_words: int = FREQ
     counts = materialize(word_counts(learn))
     size = counts.agg(F.coalesce(F.sum("c"), F.lit(0)).alias("n"), F.count("*").alias("v")).first()
     total, bottom = size["n"], size["n"] + 0.1 * (size["v"] + 1)
-    known = {bytes(r["word"]): float(np.log10((r["c"] + 0.1) / bottom)) for r in counts.where(F.col("c") * frequent_words >= total).toLocalIterator()}
+    common = (F.col("c") * frequent_words >= total) | (F.col("word") == F.lit(b" "))
+    known = {bytes(r["word"]): float(np.log10((r["c"] + 0.1) / bottom)) for r in counts.where(common).toLocalIterator()}
     context = docs.sparkSession.sparkContext
     sent = context.broadcast((known, fit_trie(learn)))
-    unseen_end = float(np.log10(0.1 / bottom))
+    no_end = float(np.log10(0.1 / bottom))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequent, trie = sent.value
@@ -220,7 +221,7 @@ def score_texts(docs: DataFrame, training: DataFrame, frequent_words: int = FREQ
                 of, word, n, base, seen, tokens = [], [], [], [], [], []
                 for row, text in zip(rows, texts):
                     words = Counter(text.translate(LOWER).split())
-                    score, met = frequent.get(b" ", unseen_end), int(b" " in frequent)
+                    score, met = frequent.get(b" ", no_end), int(b" " in frequent)
                     for w, k in words.items():
                         p = frequent.get(w)
                         if p is None:
@@ -246,7 +247,7 @@ def score_texts(docs: DataFrame, training: DataFrame, frequent_words: int = FREQ
     scored = docs.select(F.monotonically_increasing_id().alias("row"), raw, F.col(doc_id).alias("doc_id")).mapInArrow(
         run, f"row long, word binary, k long, n_tokens long, seen long, base double, score double, doc_id {kind}"
     )
-    rare = counts.where(F.col("c") * frequent_words < total)
+    rare = counts.where(~common)
     met = scored.join(rare, "word", "left")
     c = F.coalesce("c", F.lit(0))
     return met.groupBy("row").agg(
