@@ -24,8 +24,11 @@ def rate_per(num, den, per: int = 10000, digits: int = 6) -> Column:
     """``num / den * per`` rounded half up (away from zero) to ``digits`` decimals, as a double.
 
     ``num`` and ``den`` are integer counts. The result is NULL when ``den`` is NULL or not positive,
-    or when ``num`` is NULL: a zero population yields no rate instead of aborting the job.
+    or when ``num`` is NULL: a zero population yields no rate instead of aborting the job. More than 6
+    decimals would be cut off by the last decimal division, and raise ``ValueError``.
     """
+    if digits > 6:
+        raise ValueError("rates have at most 6 decimals")
     n = _col(num).cast(_WHOLE)
     d = _col(den).cast(_WHOLE)
     scale = 10**digits
@@ -52,8 +55,3 @@ def round_half_even(c, digits: int) -> Column:
     """Round a double to ``digits`` decimals the way pandas and NumPy do: scale, round to even, unscale."""
     factor = float(10**digits)
     return F.rint(_col(c) * F.lit(factor)) / F.lit(factor)
-
-
-def round_half_up(c, digits: int) -> Column:
-    """Round an exact (decimal or integer) value half away from zero, returned as a double."""
-    return F.round(_col(c).cast("decimal(38,18)"), digits).cast("double")

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rxatlas.operators.stats import describe_numeric as _describe
+from rxatlas.operators.stats import describe_approx, describe_numeric
 from rxatlas.operators.stats import null_profile as _null_profile
 from rxatlas.plans import association, crosswalk, deaths, loads, maps, prescribing, providers, quality, regions
 from rxatlas.session import fresh_output_dir
@@ -209,11 +209,11 @@ def null_profile(spark: SparkSession, path: str) -> DataFrame:
 
 
 def describe_prescription(spark: SparkSession, path: str) -> DataFrame:
-    return _describe(_t(spark, path).prescription, PRESCRIPTION_MEASURES, exact=True)
+    return describe_numeric(_t(spark, path).prescription, PRESCRIPTION_MEASURES)
 
 
 def describe_prescription_approx(spark: SparkSession, path: str) -> DataFrame:
-    return _describe(_t(spark, path).prescription, PRESCRIPTION_MEASURES, exact=False)
+    return describe_approx(_t(spark, path).prescription, PRESCRIPTION_MEASURES)
 
 
 # Jobs that write

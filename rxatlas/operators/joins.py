@@ -13,11 +13,11 @@ def join_checked(big: DataFrame, small: DataFrame, on, how: str = "inner",
                  max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Join ``big`` to ``small``, broadcasting ``small`` only if it proves to hold at most ``max_rows``.
 
-    ``small`` should be cheap to evaluate (already materialised or a short plan over small data):
-    it is counted once, with a limit so that an unexpectedly large side is not scanned in full.
+    ``small`` should have few and narrow columns and be cheap to evaluate (already materialised or a short
+    plan over small data): it is counted once, in its own partitions, of which only the counts travel.
     Beyond the limit the join is left to the optimizer, which shuffles both sides.
     """
-    n = small.limit(max_rows + 1).count()
+    n = small.count()
     side = F.broadcast(small) if n <= max_rows else small
     return big.join(side, on, how)
 

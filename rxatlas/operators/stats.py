@@ -7,7 +7,7 @@ so no group is ever collected into one task:
   Exact quartiles interpolate between order statistics. They are found without sorting the data
   in one task: values are counted per distinct value, the distinct values are range-partitioned,
   partition totals locate the partition holding each wanted rank, and only those few partitions
-  are ordered. ``exact=False`` uses the mergeable ``percentile_approx`` sketch instead.
+  are ordered. ``describe_approx`` uses mergeable sketches instead.
 * ``corr_matrix`` and ``ols_by_group`` use co-moment aggregates (``regr_sxx`` and friends) over
   rows where both values are present, and return NULL instead of dividing by a zero variance.
 """
@@ -31,13 +31,6 @@ def _clean(c: Column) -> Column:
     return F.when(~F.isnan(d), d)
 
 
-def to_long(df: DataFrame, cols: Sequence[str], by: Sequence[str] = (), name: str = "column_name",
-            value: str = "value") -> DataFrame:
-    """One row per input row and column: ``by`` keys, the column name and its value as a double."""
-    wide = df.select(*by, *[_clean(F.col(c)).alias(c) for c in cols])
-    return wide.unpivot(list(by), list(cols), name, value)
-
-
 def value_counts(long: DataFrame, key: str = "column_name", value: str = "value",
                  partitions: int | None = None) -> DataFrame:
     """Distinct non-NULL values per key with their multiplicity ``_c``, range-partitioned on
@@ -110,56 +103,78 @@ def exact_quantiles(tagged: DataFrame, qs: Sequence[float] = QUARTILES, key: str
     )
 
 
-def approx_quantiles(long: DataFrame, qs: Sequence[float] = QUARTILES, key: str = "column_name",
-                     value: str = "value", accuracy: int = 10000) -> DataFrame:
-    """Quantiles from the mergeable sketch behind ``percentile_approx`` (rank error about 1/accuracy)."""
-    arr = long.groupBy(key).agg(F.percentile_approx(value, list(qs), accuracy).alias("_qs"))
-    return arr.select(
-        key, F.posexplode("_qs").alias("_i", "quantile")
-    ).select(key, F.element_at(F.array(*[F.lit(float(q)) for q in qs]), F.col("_i") + 1).alias("q"), "quantile")
+def _moments(c: Column) -> list[Column]:
+    return [F.count(c), F.avg(c), F.stddev_samp(c), F.min(c), F.max(c)]
+
+
+SUMMARY = ["count", "mean", "std", "min", "p25", "p50", "p75", "max"]
+
+
+def _one_row_each(row: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """A row for each column, from one row that holds ``_m<i>`` (moments) and ``_q<i>`` (quartiles) of column i."""
+    parts = []
+    for i, c in enumerate(cols):
+        m, q = F.col(f"_m{i}"), F.col(f"_q{i}")
+        values = [m["count"], m["mean"], m["std"], m["min"], q[0], q[1], q[2], m["max"]]
+        parts.append(F.struct(F.lit(c).alias("column_name"), *[v.alias(n) for v, n in zip(values, SUMMARY)]))
+    return row.select(F.inline(F.array(*parts)))
 
 
-def describe_numeric(df: DataFrame, cols: Sequence[str], exact: bool = True, accuracy: int = 10000) -> DataFrame:
+def _moment_struct(c: Column, i: int) -> Column:
+    return F.struct(*[v.alias(n) for v, n in zip(_moments(c), ["count", "mean", "std", "min", "max"])]).alias(f"_m{i}")
+
+
+def describe_small(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """``describe_numeric`` for a table of bounded size, such as one row per county: a single exact aggregate."""
+    clean = [_clean(F.col(c)) for c in cols]
+    quartiles = F.array(*[F.lit(q) for q in QUARTILES])
+    return _one_row_each(df.agg(
+        *[_moment_struct(c, i) for i, c in enumerate(clean)],
+        *[F.percentile(c, quartiles).alias(f"_q{i}") for i, c in enumerate(clean)],
+    ), cols)
+
+
+def describe_approx(df: DataFrame, cols: Sequence[str], k: int = 2000, groups: int = 256) -> DataFrame:
+    """``describe_numeric`` with quartiles from mergeable sketches, whose rank error is well below 1% at this ``k``.
+
+    The columns are summed up side by side. Each task gives one sketch for each column; they are merged in up to
+    ``groups`` tasks first, and what those give in one. An empty table gives a row for each column.
+    """
+    clean = df.select(*[_clean(F.col(c)).alias(f"c{i}") for i, c in enumerate(cols)])
+    sketches = clean.groupBy((F.spark_partition_id() % groups).alias("_g")).agg(
+        *[F.kll_sketch_agg_double(f"c{i}", k).alias(f"s{i}") for i in range(len(cols))]
+    )
+    merged = sketches.agg(*[F.kll_merge_agg_double(f"s{i}", k).alias(f"s{i}") for i in range(len(cols))])
+    moments = clean.agg(*[_moment_struct(F.col(f"c{i}"), i) for i in range(len(cols))])
+    quartile = lambda i, q: F.when(F.col(f"_m{i}.count") > 0, F.kll_sketch_get_quantile_double(f"s{i}", F.lit(q)))
+    both = moments.join(F.broadcast(merged))  # one row each
+    return _one_row_each(both.select(
+        *[f"_m{i}" for i in range(len(cols))],
+        *[F.array(*[quartile(i, q) for q in QUARTILES]).alias(f"_q{i}") for i in range(len(cols))],
+    ), cols)
+
+
+def describe_numeric(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """count, mean, std (sample), min, p25, p50, p75 and max of each column over its non-NULL values.
 
-    One row per column, named ``column_name``, in the order given.
+    One row per column, named ``column_name``, in the order given. The quartiles are exact.
     """
     # one row per input row and column, keyed by the column's position (a cheap integer key)
     long = df.select(F.posexplode(F.array(*[_clean(F.col(c)) for c in cols])).alias("column_name", "value"))
     names = [f"p{int(p * 100)}" for p in QUARTILES]
-    moments = [
-        F.count("value").alias("count"),
-        F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("std"),
-        F.min("value").alias("min"),
-        F.max("value").alias("max"),
-    ]
-    if exact:
-        # one scan of the input: every statistic comes from the per-value counts
-        tagged = value_counts(long)
-        q = exact_quantiles(tagged)
-        wide_q = q.groupBy("column_name").agg(
-            *[F.max(F.when(F.col("q") == p, F.col("quantile"))).alias(n) for p, n in zip(QUARTILES, names)]
-        )
-        spark = df.sparkSession
-        all_columns = spark.createDataFrame(list(enumerate(cols)), "column_name int, _name string")
-        stats = (
-            all_columns.join(moments_from_counts(tagged), "column_name", "left")
-            .join(wide_q, "column_name", "left")
-            .withColumn("count", F.coalesce(F.col("count"), F.lit(0)).cast("bigint"))
-            .drop("_name")
-        )
-    else:
-        # one pass: the moments and the quantile sketch are merged in the same aggregation
-        sketch = F.percentile_approx("value", list(QUARTILES), accuracy)
-        stats = long.groupBy("column_name").agg(*moments, sketch.alias("_qs")).select(
-            "*", *[F.col("_qs")[i].alias(n) for i, n in enumerate(names)]
-        )
-    label = F.element_at(F.array(*[F.lit(c) for c in cols]), F.col("column_name") + 1)
-    return (
-        stats.orderBy("column_name")
-        .select(label.alias("column_name"), "count", "mean", "std", "min", "p25", "p50", "p75", "max")
+    # one scan of the input: every statistic comes from the per-value counts
+    tagged = value_counts(long)
+    q = exact_quantiles(tagged)
+    wide_q = q.groupBy("column_name").agg(
+        *[F.max(F.when(F.col("q") == p, F.col("quantile"))).alias(n) for p, n in zip(QUARTILES, names)]
+    )
+    all_columns = df.sparkSession.createDataFrame(list(enumerate(cols)), "column_name int, _name string")
+    stats = (
+        all_columns.join(moments_from_counts(tagged), "column_name", "left")
+        .join(wide_q, "column_name", "left")
+        .withColumn("count", F.coalesce(F.col("count"), F.lit(0)).cast("bigint"))
     )
+    return stats.orderBy("column_name").select(F.col("_name").alias("column_name"), *SUMMARY)
 
 
 def corr_matrix(df: DataFrame, cols: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -236,12 +251,3 @@ def null_profile(df: DataFrame) -> DataFrame:
         for i, f in enumerate(df.schema.fields)
     ]
     return counted.select(F.inline(F.array(*rows)))
-
-
-def value_range(long: DataFrame, by: Sequence[str], value: str = "value") -> DataFrame:
-    """Minimum and maximum of the non-NULL ``value`` per group; groups with no value are left out."""
-    return (
-        long.where(F.col(value).isNotNull())
-        .groupBy(*by)
-        .agg(F.min(value).alias("min_value"), F.max(value).alias("max_value"))
-    )

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rxatlas.operators.stats import corr_matrix, describe_numeric, ols_by_group
+from rxatlas.operators.stats import corr_matrix, describe_small, ols_by_group
 from rxatlas.operators.materialize import materialize
 from rxatlas.operators.totals import with_row
 from rxatlas.plans.deaths import county_death_rate, county_death_rate_typed
@@ -36,29 +36,24 @@ def county_association_table(t: Tables, state: str = "TN") -> DataFrame:
     )
 
 
-def association_rows(t: Tables, state: str = "TN") -> DataFrame:
-    """``county_association_table`` computed once and stored (it is county-sized), for the statistics."""
-    return materialize(county_association_table(t, state))
-
-
 def describe_association(t: Tables) -> DataFrame:
     """Summary statistics of the five numeric columns of the association table."""
-    return describe_numeric(association_rows(t), NUMERIC)
+    return describe_small(county_association_table(t), NUMERIC)
 
 
 def corr_association(t: Tables) -> DataFrame:
     """Pearson correlation of every ordered pair of the five numeric columns (pairwise complete)."""
-    return corr_matrix(association_rows(t), NUMERIC)
+    return corr_matrix(county_association_table(t), NUMERIC)
 
 
 def corr_by_county_type(t: Tables) -> DataFrame:
     """``corr_association`` separately for urban and rural counties."""
-    return corr_matrix(association_rows(t), NUMERIC, by=["county_type"])
+    return corr_matrix(county_association_table(t), NUMERIC, by=["county_type"])
 
 
 def ols_by_county_type(t: Tables) -> DataFrame:
     """Least-squares line of prescription rate (y) on death rate (x) per county type."""
-    return ols_by_group(association_rows(t), ["county_type"], X, Y)
+    return ols_by_group(county_association_table(t), ["county_type"], X, Y)
 
 
 def scatter_points(t: Tables) -> DataFrame:
@@ -66,7 +61,7 @@ def scatter_points(t: Tables) -> DataFrame:
 
     The lines (one row per county type) are broadcast to the points.
     """
-    table = association_rows(t)
+    table = materialize(county_association_table(t))  # read twice
     lines = ols_by_group(table, ["county_type"], X, Y).select("county_type", "slope", "intercept")
     return table.join(F.broadcast(lines), "county_type", "left").select(
         "fipscounty",
@@ -88,12 +83,14 @@ def generic_death_association(t: Tables, state: str = "TN") -> DataFrame:
     with N counties, mean death rate my and mean prescription rate mx = sum(x) / N,
     Sxy = sum over present rows of x * (y - my), and
     Sxx = sum over present rows of (x - mx)^2 + (N - present) * mx^2.
+    r is NULL when either rate is the same in every county.
     """
     deaths = materialize(
         county_death_rate(t, 2017, state).groupBy("fipscounty").agg(F.avg("od_rate_per_10k_2017").alias("y"))
     )
     moments = deaths.agg(
-        F.count(F.lit(1)).alias("N"), F.avg("y").alias("my"), F.var_pop("y").alias("vy")
+        F.count(F.lit(1)).alias("N"), F.avg("y").alias("my"), F.var_pop("y").alias("vy"),
+        (F.min("y") < F.max("y")).alias("y_varies"),
     )
     pair = ["generic_name", "long_acting_opioid_drug_flag"]
     rates = materialize(
@@ -108,11 +105,17 @@ def generic_death_association(t: Tables, state: str = "TN") -> DataFrame:
         F.sum((F.col("x") - F.col("mx")) ** 2).alias("sxx_present"),
         F.first("mx").alias("mx"),
         F.first("k").alias("k"),
+        F.min("x").alias("low"),
+        F.max("x").alias("high"),
     )
     full = with_row(all_pairs.join(sums, pair, "left"), moments)
     sxx = F.coalesce(F.col("sxx_present"), F.lit(0.0)) + (F.col("N") - F.coalesce("k", F.lit(0))) * F.coalesce(
         F.col("mx"), F.lit(0.0)
     ) ** 2
     syy = F.col("vy") * F.col("N")
-    r = F.when((F.col("N") >= 2) & (sxx > 0) & (syy > 0), F.coalesce("sxy", F.lit(0.0)) / F.sqrt(sxx * syy))
+    # whether rates differ is read from the rates, not from rounded sums; a county without the generic has rate 0
+    absent = F.coalesce("k", F.lit(0)) < F.col("N")
+    x_varies = F.when(absent, (F.col("low") != 0) | (F.col("high") != 0)).otherwise(F.col("low") < F.col("high"))
+    raw = F.coalesce("sxy", F.lit(0.0)) / F.sqrt(sxx * syy)
+    r = F.when(x_varies & F.col("y_varies") & (sxx > 0) & (syy > 0), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), raw)))
     return full.select(*pair, F.col("N").cast("bigint").alias("n"), r.alias("r"))

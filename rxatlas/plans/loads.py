@@ -1,8 +1,7 @@
 """Loading the enriched provider and prescription tables.
 
-Both tables carry a serial ``id``. Ids are assigned in the order of all other columns (npi
-first), so a load is reproducible and the written table is clustered by npi, which later
-prescriber lookups can prune on. A rerun of an append load adds the rows again with new ids;
+Both tables carry an ``id`` that no other row of the table has. Rows are numbered as they are written,
+without sorting them. A rerun of an append load adds the rows again with new ids;
 ``replace_provider_county`` swaps the whole table atomically instead.
 """
 
@@ -12,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxatlas.plans.providers import PROVIDER_COLUMNS, opioid_scrips_rows, provider_county_rows
-from rxatlas.sources.tables import append_with_ids, read_append_table, read_versioned_table, replace_table
+from rxatlas.sources.tables import append_with_ids, read_append_table, read_versioned_table, replace_table, with_fresh_ids
 from rxatlas.operators.ids import add_serial_id
 from rxatlas.tables import Tables
 
@@ -28,30 +27,25 @@ OPIOID_SCRIPS_SCHEMA = (
     "nppes_credentials STRING, provider_city STRING, provider_state STRING, provider_zip5 STRING, "
     "specialty_desc STRING, provider_county STRING, county_pop BIGINT"
 )
-SCRIPS_COLUMNS = ["generic_name", "opioid", "long_acting", "total_claim_count", "total_drug_cost", *PROVIDER_COLUMNS]
-
-
-def _order(columns: list[str]) -> list[str]:
-    return ["npi", *[c for c in columns if c != "npi"]]
 
 
 def load_provider_county(spark: SparkSession, t: Tables, table_path: str) -> DataFrame:
     """Append every prescriber with its county (``provider_county_rows``) to the table; return the table."""
     rows = provider_county_rows(t)
-    append_with_ids(spark, rows, table_path, PROVIDER_COUNTY_SCHEMA, _order(PROVIDER_COLUMNS))
+    append_with_ids(spark, rows, table_path, PROVIDER_COUNTY_SCHEMA)
     return read_append_table(spark, table_path, PROVIDER_COUNTY_SCHEMA)
 
 
 def load_opioid_scrips(spark: SparkSession, t: Tables, table_path: str) -> DataFrame:
     """Append the enriched opioid prescription rows (``opioid_scrips_rows``) to the table; return the table."""
     rows = opioid_scrips_rows(t)
-    append_with_ids(spark, rows, table_path, OPIOID_SCRIPS_SCHEMA, _order(SCRIPS_COLUMNS))
+    append_with_ids(spark, rows, table_path, OPIOID_SCRIPS_SCHEMA)
     return read_append_table(spark, table_path, OPIOID_SCRIPS_SCHEMA)
 
 
 def replace_provider_county(spark: SparkSession, t: Tables, table_path: str) -> DataFrame:
     """Rebuild the provider county table as a new version; readers switch to it only when complete."""
-    rows = add_serial_id(provider_county_rows(t), _order(PROVIDER_COLUMNS), start=0, name="id")
+    rows = with_fresh_ids(provider_county_rows(t))
     replace_table(spark, rows.select("id", *PROVIDER_COLUMNS), table_path)
     return read_versioned_table(spark, table_path)
 

@@ -196,7 +196,8 @@ def county_opioid_cost(t: Tables, state: str = "TN") -> DataFrame:
             F.sum("cost").cast("decimal(38,2)").alias("total_drug_cost"),
         )
     )
-    per_claim = F.round(F.try_divide(F.col("total_drug_cost"), F.col("claims_with_cost").cast("decimal(38,0)")), 2)
+    cents = (F.col("total_drug_cost") * 100).cast("decimal(38,0)")
+    per_claim = rate_per(cents, "claims_with_cost", per=1, digits=0) / 100  # whole cents, rounded once
     return (
         summed.join(t.fips_county.select("fipscounty", "county", "state"), "fipscounty")
         .select(
@@ -240,7 +241,7 @@ def county_opioid_rate_draft(t: Tables, state: str = "TN") -> DataFrame:
         _county_claims(t, state)
         .withColumn(
             "scripts_per_10k",
-            rate_per("tot_opioid_scripts", F.col("population") * F.col("joined_rows"), 10000, 6),
+            rate_per("tot_opioid_scripts", F.col("population").cast("decimal(19,0)") * F.col("joined_rows").cast("decimal(18,0)"), 10000, 6),
         )
         .select(*RATE_COLUMNS)
         .orderBy(F.col("population").desc(), "fipscounty")

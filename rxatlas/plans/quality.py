@@ -81,16 +81,17 @@ def unmatched_providers(t: Tables, prefix: str = "47") -> DataFrame:
     """Prescribers the populated-county ZIP lookup cannot place, with the reason.
 
     'no_zip': the ZIP is NULL; 'unknown_zip': the crosswalk has no row for it; 'outside_lookup':
-    the ZIP exists but has no county in the lookup. Both ZIP sets are bounded by geography.
+    the ZIP exists but has no county in the lookup. Both ZIP sets are bounded by geography
+    and broadcast, so prescribers are not shuffled by ZIP.
     """
     kept = zip_to_populated_county(t, prefix).select("zip").distinct().withColumn("_kept", F.lit(True))
     known = t.zip_fips.select("zip").distinct().withColumn("_known", F.lit(True))
     p = t.prescriber.select("npi", "nppes_provider_zip5", "nppes_provider_state")
     z = F.col("nppes_provider_zip5")
     return (
-        p.join(kept, z == kept["zip"], "left")
+        p.join(F.broadcast(kept), z == kept["zip"], "left")
         .drop("zip")
-        .join(known, z == known["zip"], "left")
+        .join(F.broadcast(known), z == known["zip"], "left")
         .where(F.col("_kept").isNull())
         .select(
             "npi",

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -20,6 +21,7 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 _fallback_dirs: dict[str, str] = {}
@@ -40,11 +42,14 @@ def shared_dir(spark: SparkSession) -> str:
 
     Read from ``spark.checkpoint.dir``, which a cluster points at shared storage. Only when it is
     unset (a local run or a test) is a folder under the system temp directory taken, once per
-    application, and registered as the checkpoint folder too.
+    application, and registered as the checkpoint folder too. On a cluster that would be a folder which
+    other machines can't read, so there ``ValueError`` is raised instead.
     """
     sc = spark.sparkContext
     path = sc.getConf().get("spark.checkpoint.dir", None)
     if not path:
+        if not re.fullmatch(r"local(\[[^\]]*\])?", sc.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the whole cluster shares")
         app = sc.applicationId
         if app not in _fallback_dirs:
             _fallback_dirs[app] = tempfile.mkdtemp(prefix="rxatlas-")

@@ -11,6 +11,12 @@ from pyspark.sql.types import StructType
 from rxatlas.operators.ids import add_serial_id
 
 
+# Both sides of a CSV: text keeps its outer blanks, quotes, line breaks and the difference of empty and NULL.
+FAITHFUL = {
+    "header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+}
+
+
 def write_indexed_csv(df: DataFrame, path: str, order: Sequence[str]) -> None:
     """Write ``df`` as headed CSV whose first, blank-named column is a row id (0, 1, ... in ``order``).
 
@@ -18,7 +24,7 @@ def write_indexed_csv(df: DataFrame, path: str, order: Sequence[str]) -> None:
     cluster (no row passes through the driver).
     """
     numbered = add_serial_id(df, order, start=-1, name="_row_id")
-    numbered.select(F.col("_row_id").alias(""), *df.columns).write.mode("errorifexists").option("header", True).csv(path)
+    numbered.select(F.col("_row_id").alias(""), *df.columns).write.mode("errorifexists").options(**FAITHFUL, nullValue="", emptyValue='""').csv(path)
 
 
 def read_indexed_csv(spark: SparkSession, path: str, schema: StructType | str, id_name: str = "row_id") -> DataFrame:
@@ -30,7 +36,10 @@ def read_indexed_csv(spark: SparkSession, path: str, schema: StructType | str, i
     """
     fields = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
     full = StructType.fromDDL(f"`{id_name}` BIGINT").fields + fields.fields
-    return spark.read.schema(StructType(full)).option("header", True).option("mode", "FAILFAST").csv(path)
+    # a blank without quotes is NULL and one in quotes is empty text, so what stands for NULL in between must be neither
+    return spark.read.schema(StructType(full)).options(
+        **FAITHFUL, nullValue="\0", emptyValue="", multiLine=True, mode="FAILFAST"
+    ).csv(path)
 
 
 def write_geojson_features(features: DataFrame, path: str, partition_by: str = "year") -> None:

@@ -6,8 +6,8 @@ executors; rows are grouped by stem so each shapefile's parts meet in one task,
 with NumPy and emits one row per record. Different shapefiles decode in parallel.
 
 Only polygon records (shape type 5) and null shapes are handled. Rings are grouped into parts
-by winding, as the format defines: a clockwise ring starts a new part, a counter-clockwise ring
-is a hole of the part before it.
+by winding, as the format defines: a clockwise ring is a part's outline, a counter-clockwise ring
+a hole of the part that contains it, wherever in the record it stands.
 """
 
 from __future__ import annotations
@@ -31,6 +31,26 @@ def _ring_area(xy: np.ndarray) -> float:
     return float((x[:-1] * y[1:] - x[1:] * y[:-1]).sum() / 2)
 
 
+def _contains(ring: np.ndarray, point: np.ndarray) -> bool:
+    (x0, y0), (x1, y1), (px, py) = ring[:-1].T, ring[1:].T, point
+    crossing = (y0 > py) != (y1 > py)
+    with np.errstate(divide="ignore", invalid="ignore"):
+        right = px < (x1 - x0) * (py - y0) / (y1 - y0) + x0
+    return bool((crossing & right).sum() % 2)
+
+
+def _parts(rings: list[np.ndarray]) -> list:
+    """Outlines, each followed by its holes; a hole within several outlines belongs to the smallest."""
+    outlines = [r for r in rings if _ring_area(r) <= 0] or rings[:1]
+    parts = [[r.tolist()] for r in outlines]
+    for ring in rings:
+        if any(ring is o for o in outlines):
+            continue
+        share = [(np.mean([_contains(o, p) for p in ring[:-1]]) < 0.5, abs(_ring_area(o)), i) for i, o in enumerate(outlines)]
+        parts[min(share)[2]].append(ring.tolist())
+    return parts
+
+
 def decode_shp(data: bytes) -> list:
     """Geometries of a ``.shp`` file, one per record (None for a null shape)."""
     if len(data) < 100 or struct.unpack(">i", data[0:4])[0] != 9994:
@@ -50,19 +70,12 @@ def decode_shp(data: bytes) -> list:
         starts = np.frombuffer(body, "<i4", n_parts, 44)
         points = np.frombuffer(body, "<f8", 2 * n_points, 44 + 4 * n_parts).reshape(-1, 2)
         bounds = list(starts) + [n_points]
-        parts: list = []
-        for a, b in zip(bounds[:-1], bounds[1:]):
-            ring = points[a:b]
-            if _ring_area(ring) <= 0 or not parts:
-                parts.append([ring.tolist()])
-            else:
-                parts[-1].append(ring.tolist())
-        out.append(parts)
+        out.append(_parts([points[a:b] for a, b in zip(bounds[:-1], bounds[1:])]))
     return out
 
 
-def decode_dbf(data: bytes) -> list[dict]:
-    """Records of a ``.dbf`` file as text values (outer blanks removed), deleted records skipped."""
+def decode_dbf(data: bytes) -> list[dict | None]:
+    """Records of a ``.dbf`` file as text values (outer blanks removed); None for a deleted record."""
     n_records, header_len, record_len = struct.unpack("<IHH", data[4:12])
     fields, pos = [], 32
     while data[pos] != 0x0D:
@@ -73,6 +86,7 @@ def decode_dbf(data: bytes) -> list[dict]:
     for i in range(n_records):
         rec = data[header_len + i * record_len: header_len + (i + 1) * record_len]
         if rec[:1] == b"*":
+            rows.append(None)
             continue
         values, off = {}, 1
         for name, width in fields:
@@ -109,6 +123,8 @@ def _decode_group(files: pd.DataFrame) -> pd.DataFrame:
     attrs = decode_dbf(by_ext["dbf"]) if "dbf" in by_ext else [{} for _ in geoms]
     if len(attrs) != len(geoms):
         raise ValueError(f"{stem}: {len(geoms)} shapes but {len(attrs)} attribute records")
+    present = [i for i, a in enumerate(attrs) if a is not None]  # a deleted record takes its shape along
+    geoms, attrs = [geoms[i] for i in present], [attrs[i] for i in present]
     wkt = by_ext["prj"].decode("utf-8", "replace").strip() if "prj" in by_ext else None
     return pd.DataFrame({
         "source": stem,

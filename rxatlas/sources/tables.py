@@ -17,13 +17,10 @@ with data.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rxatlas.operators.ids import add_serial_id
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -50,17 +47,20 @@ def read_append_table(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.read.schema(_schema(schema)).parquet(path)
 
 
-def append_with_ids(spark: SparkSession, rows: DataFrame, path: str, schema, order: Sequence[str],
-                    id_col: str = "id") -> int:
+def with_fresh_ids(rows: DataFrame, after: int = 0, id_col: str = "id") -> DataFrame:
+    """Number ``rows`` above ``after``, each task in a range of its own: distinct, with gaps, and without a sort or shuffle."""
+    return rows.withColumn(id_col, F.monotonically_increasing_id() + F.lit(after + 1))
+
+
+def append_with_ids(spark: SparkSession, rows: DataFrame, path: str, schema, id_col: str = "id") -> int:
     """Append ``rows`` to the table at ``path`` with fresh ids after the highest present one.
 
-    Ids follow ``order`` and are dense within the append. Returns the highest id before the
-    append. The table is created first if it does not exist.
+    Returns the highest id before the append. The table is created first if it does not exist.
     """
     schema = _schema(schema)
     create_table_if_absent(spark, path, schema)
     top = read_append_table(spark, path, schema).agg(F.max(id_col)).first()[0] or 0
-    numbered = add_serial_id(rows, order, start=top, name=id_col)
+    numbered = with_fresh_ids(rows, top, id_col)
     numbered.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]).write.mode("append").parquet(path)
     return top
 

@@ -30,12 +30,13 @@ from rxatlas.operators.materialize import materialize
 from rxatlas.plans.crosswalk import zip_to_county
 from rxatlas.plans.prescribing import RATE_COLUMNS, opioid_catalogue, prescriber_counties
 from rxatlas.sources.tables import committed, path_exists, read_versioned_table, replace_table
-from rxatlas.tables import SCHEMAS, Tables
+from rxatlas.tables import ANY_AGE, SCHEMAS, Tables
 
 
 def prescription_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Prescription rows from the Parquet files landing under ``source`` (a folder or a glob)."""
-    reader = spark.readStream.schema(SCHEMAS["prescription"])
+    # files with old timestamps (copies, backfills) count too: without this, those a week older than the newest are skipped
+    reader = spark.readStream.schema(SCHEMAS["prescription"]).option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(source)

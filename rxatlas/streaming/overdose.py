@@ -17,14 +17,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rxatlas.sources.tables import committed, replace_table
-from rxatlas.tables import SCHEMAS
+from rxatlas.tables import ANY_AGE, SCHEMAS
 
 COLUMNS = ["fipscounty", "year", "overdose_deaths", "reported_at", "n_reports"]
 
 
 def report_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Death reports from the Parquet files landing under ``source`` (a folder or a glob)."""
-    reader = spark.readStream.schema(SCHEMAS["overdose_deaths"])
+    # files with old timestamps (copies, backfills) count too: without this, those a week older than the newest are skipped
+    reader = spark.readStream.schema(SCHEMAS["overdose_deaths"]).option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(source)

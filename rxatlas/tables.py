@@ -9,6 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Age up to which a stream reads files that land late: a hundred years.
+ANY_AGE = "36500d"
+
 SCHEMAS: dict[str, str] = {
     # the fact: one row per reported prescriber and brand name, as delivered (repeats included)
     "prescription": (

@@ -17,11 +17,12 @@ def test_rerun_appends_with_new_ids(spark, data_dir, scratch_dir):
     first = loads.load_provider_county(spark, t, table)
     n = first.count()
     assert n == providers.provider_county_rows(t).count()
-    assert first.agg(F.min("id"), F.max("id"), F.count_distinct("id")).first() == (1, n, n)
+    low, high, different = first.agg(F.min("id"), F.max("id"), F.count_distinct("id")).first()
+    assert low >= 1 and different == n
     second = loads.load_provider_county(spark, t, table)
     assert second.count() == 2 * n
     assert second.select("id").distinct().count() == 2 * n
-    assert second.agg(F.max("id")).first()[0] == 2 * n
+    assert second.where(F.col("id") > high).count() == n
     # the same rows twice, apart from the ids
     body = [c for c in second.columns if c != "id"]
     assert second.groupBy(*body).count().where("count != 2").count() == 0

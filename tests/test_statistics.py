@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from rxatlas.operators.stats import corr_matrix, describe_numeric, null_profile
+from rxatlas.operators.stats import corr_matrix, describe_approx, describe_numeric, null_profile
 from rxatlas.tables import Tables
 
 MEASURES = ["total_claim_count", "total_day_supply", "total_drug_cost", "bene_count"]
@@ -32,7 +32,7 @@ def test_exact_describe_matches_pandas(fact):
 
 
 def test_approx_quartiles_within_rank_bound(fact):
-    got = describe_numeric(fact, MEASURES, exact=False).toPandas().set_index("column_name")
+    got = describe_approx(fact, MEASURES).toPandas().set_index("column_name")
     pdf = fact.select(*MEASURES).toPandas().astype(float)
     for c in MEASURES:
         s = np.sort(pdf[c].dropna().to_numpy())
