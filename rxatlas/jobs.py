@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rxatlas.operators.stats import describe_approx, describe_numeric
 from rxatlas.operators.stats import null_profile as _null_profile
-from rxatlas.plans import association, crosswalk, deaths, loads, maps, prescribing, providers, quality, regions
+from rxatlas.plans import association, crosswalk, deaths, loads, maps, prescribing, providers, quality, regions, yearly
 from rxatlas.session import fresh_output_dir
 from rxatlas.sources.files import read_indexed_csv, write_geojson_features, write_indexed_csv
 from rxatlas.sources.tables import read_versioned_table, replace_table
@@ -313,6 +313,14 @@ def county_opioid_rate_all_states(spark: SparkSession, path: str) -> DataFrame:
     return prescribing.county_opioid_rate_all_states(_t(spark, path))
 
 
+def county_rate_by_year(spark: SparkSession, path: str) -> DataFrame:
+    return yearly.county_rate_by_year(_t(spark, path))
+
+
+def yearly_association(spark: SparkSession, path: str) -> DataFrame:
+    return yearly.yearly_association(_t(spark, path))
+
+
 def county_opioid_cost(spark: SparkSession, path: str) -> DataFrame:
     return prescribing.county_opioid_cost(_t(spark, path))
 

@@ -18,6 +18,11 @@ SCHEMAS: dict[str, str] = {
         "npi BIGINT, drug_name STRING, total_claim_count BIGINT, total_day_supply BIGINT, "
         "total_drug_cost DECIMAL(18,2), bene_count BIGINT"
     ),
+    # a separate delivery with one row per year, prescriber and brand name
+    "prescription_yearly": (
+        "year INT, npi BIGINT, drug_name STRING, total_claim_count BIGINT, total_day_supply BIGINT, "
+        "total_drug_cost DECIMAL(18,2), bene_count BIGINT"
+    ),
     "prescriber": (
         "npi BIGINT, nppes_provider_last_org_name STRING, nppes_provider_first_name STRING, "
         "nppes_credentials STRING, nppes_provider_city STRING, nppes_provider_state STRING, "

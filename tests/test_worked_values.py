@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from rxatlas.functions.rates import rate_per
 from rxatlas.operators.stats import describe_approx
-from rxatlas.plans import association, prescribing, quality
+from rxatlas.plans import association, prescribing, quality, yearly
 from rxatlas.session import shared_dir
 from rxatlas.sources.files import read_indexed_csv, write_indexed_csv
 from rxatlas.sources.shapefile import _parts
@@ -52,6 +52,18 @@ def test_cost_is_rounded_once(spark, t):
         rate_per(F.lit(1), F.lit(3), 1, 8)
 
 
+def test_years(spark, t):
+    rows = [(2016, 1, "A", 7), (2017, 1, "A", 14), (2017, 3, "A", 30), (2017, 3, "C", 90)]
+    t = t.with_frames(prescription_yearly=_frame(spark, "prescription_yearly", rows, ["year", "npi", "drug_name", "total_claim_count"]))
+    got = {(r.county, r.year): (r.tot_opioid_scripts, r.scripts_per_10k) for r in yearly.county_rate_by_year(t).collect()}
+    assert got == {("Alder", 2016): (7, 2.333256), ("Alder", 2017): (14, 4.666511), ("Birch", 2017): (30, 15.0)}
+    found = {(r.county_type, r.rx_year, r.od_year): tuple(r)[3:] for r in yearly.yearly_association(t).collect()}
+    assert found["all", 2017, 2017] == (2, pytest.approx(-1), pytest.approx(-4.428785), pytest.approx(15))
+    assert found["urban", 2016, 2017] == found["all", 2016, 2016] == (1, None, None, None)
+    assert set(found) == {("all", 2016, 2016), ("urban", 2016, 2016), ("all", 2016, 2017), ("urban", 2016, 2017),
+                          ("all", 2017, 2017), ("urban", 2017, 2017), ("rural", 2017, 2017)}
+
+
 @pytest.mark.parametrize("n", [6, 10, 30])
 def test_generic_correlation(spark, n):
     def f(*a):
