@@ -30,11 +30,14 @@ SPREAD = (((np.arange(256)[:, None] >> np.arange(8)) & 1).astype(np.uint8)).view
 ROWS, PAIRS = 500_000, 2_000_000
 
 
-def majority(hashes: np.ndarray) -> int:
-    """The bits that over half of some 64-bit hashes have, as a signed number."""
+def majorities(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """For each run of 64-bit hashes, ``sizes`` long, the bits that over half of them have, as signed numbers."""
     lanes = SPREAD[hashes.view(np.uint8).reshape(-1, 8)]
-    counts = np.add.reduceat(lanes, np.arange(0, len(hashes), 255), axis=0).view(np.uint8).reshape(-1, 64).sum(axis=0, dtype=np.int64)
-    return int(np.packbits(2 * counts > len(hashes), bitorder="little").view(np.int64)[0])
+    parts = -(-sizes // 255)
+    first = np.cumsum(parts) - parts
+    starts = np.repeat(np.cumsum(sizes) - sizes - 255 * first, parts) + 255 * np.arange(parts.sum())
+    counts = np.add.reduceat(lanes, starts, axis=0).view(np.uint8).reshape(-1, 64).astype(np.int64)
+    return np.packbits(2 * np.add.reduceat(counts, first, axis=0) > sizes[:, None], axis=1, bitorder="little").view(np.int64).ravel()
 
 
 def simhash(text: bytes | None, shingle: int = SHINGLE) -> int:
@@ -50,7 +53,7 @@ def simhash(text: bytes | None, shingle: int = SHINGLE) -> int:
     hashes = np.array(
         [digest(joined[a:b], SEED) for a, b in zip(starts[:n].tolist(), ends[-n:].tolist())], dtype=np.uint64
     )
-    return majority(hashes)
+    return int(majorities(hashes, np.array([n]))[0])
 
 
 def tree_links(prints: np.ndarray, shard: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
