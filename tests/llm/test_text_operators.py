@@ -231,6 +231,9 @@ def test_line_dedup(spark, odd):
     for _ in range(60):
         a, b = ("".join(rng.choice(list("abc"), rng.integers(1, 90))) for _ in range(2))
         assert line_dedup.edit_similarity(a, b) == pytest.approx(1 - distance(a, b) / max(len(a), len(b)))
+        a, b = a.replace("c", " "), "".join(rng.choice([x, "b", ""], p=[0.8, 0.1, 0.1]) for x in a.replace("c", " "))
+        assert line_dedup.word_distance(a, b) >= distance(a, b)
+        assert line_dedup.alike(a, b, 0.8) == (1 - distance(a, b) / max(len(a), len(b)) >= 0.8)
     line, other = prose(50, 60), prose(51, 20)
     rows = [(100, f"{line}\n\n{other}"), (101, f"{line.upper()}!\nmine"), (102, line.replace("river", "rivers", 1) + f"\n{other}\n{other}")]
     got = {r.doc_id: r for r in line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
