@@ -10,9 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rxatlas.operators.materialize import materialize
 from rxatlas.operators.stats import describe_approx, describe_numeric
 from rxatlas.operators.stats import null_profile as _null_profile
-from rxatlas.plans import association, crosswalk, deaths, loads, maps, prescribing, providers, quality, regions, yearly
+from rxatlas.plans import association, comparison, crosswalk, deaths, deliveries, hot_spots, loads, map_page, maps, prescribing, providers, quality, regions, yearly
 from rxatlas.session import fresh_output_dir
 from rxatlas.sources.files import read_indexed_csv, write_geojson_features, write_indexed_csv
 from rxatlas.sources.tables import read_versioned_table, replace_table
@@ -327,3 +328,37 @@ def county_opioid_cost(spark: SparkSession, path: str) -> DataFrame:
 
 def county_long_acting_share(spark: SparkSession, path: str) -> DataFrame:
     return prescribing.county_long_acting_share(_t(spark, path))
+
+
+def yearly_claims_load(spark: SparkSession, path: str) -> DataFrame:
+    """Load the yearly delivery into new tables, and return the accepted rows."""
+    out = fresh_output_dir(spark, "yearly_claims")
+    deliveries.load_yearly_claims(_t(spark, path), out)
+    return deliveries.accepted_claims(spark, out)
+
+
+def county_change_drivers(spark: SparkSession, path: str) -> DataFrame:
+    return comparison.county_change_drivers(_t(spark, path))
+
+
+def specialty_adjusted_prescribing(spark: SparkSession, path: str) -> DataFrame:
+    return comparison.specialty_adjusted_prescribing(_t(spark, path))
+
+
+def county_profile(spark: SparkSession, path: str) -> DataFrame:
+    return comparison.county_profile(_t(spark, path))
+
+
+def overdose_hot_spots(spark: SparkSession, path: str) -> DataFrame:
+    return hot_spots.overdose_hot_spots(_t(spark, path))
+
+
+def death_rate_panel_fit(spark: SparkSession, path: str) -> DataFrame:
+    return yearly.death_rate_panel_fit(_t(spark, path))
+
+
+def overdose_map_page(spark: SparkSession, path: str) -> DataFrame:
+    """Write the map of total overdose deaths in 2015 as a web page, and return its layer."""
+    layer = materialize(map_page.map_layer(_t(spark, path)))
+    map_page.write_map_page(spark, layer, f"{fresh_output_dir(spark, 'map')}/map.html")
+    return layer.select(*map_page.LAYER)

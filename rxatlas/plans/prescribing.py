@@ -260,19 +260,22 @@ def county_generic_rate(t: Tables, state: str = "TN", ordered: bool = True) -> D
     return rates.orderBy(F.col("population").desc(), "fipscounty", *by) if ordered else rates
 
 
-def high_prescribing_counties(t: Tables, threshold: float = 1.0, state: str = "TN") -> DataFrame:
-    """Counties whose rate exceeds the pooled rate of all rated counties by more than ``threshold``.
+def with_rate_ratio(rates: DataFrame) -> DataFrame:
+    """Add ``state_per_10k``, the pooled rate of all counties in ``rates``, and each county's ``rate_ratio`` to it.
 
     The pooled rate is one row computed from the (county-sized) rate table and broadcast back.
     """
-    rates = county_opioid_rate(t, state, ordered=False)
     pooled = F.sum("tot_opioid_scripts").cast("double") / F.sum("population") * 10000
+    return with_grand_totals(rates, pooled.alias("state_per_10k")).withColumn(
+        "rate_ratio",
+        F.col("tot_opioid_scripts").cast("double") / F.col("population") * 10000 / F.col("state_per_10k"),
+    )
+
+
+def high_prescribing_counties(t: Tables, threshold: float = 1.0, state: str = "TN") -> DataFrame:
+    """Counties whose rate exceeds the pooled rate of all rated counties by more than ``threshold``."""
     return (
-        with_grand_totals(rates, pooled.alias("state_per_10k"))
-        .withColumn(
-            "rate_ratio",
-            F.col("tot_opioid_scripts").cast("double") / F.col("population") * 10000 / F.col("state_per_10k"),
-        )
+        with_rate_ratio(county_opioid_rate(t, state, ordered=False))
         .where(F.col("rate_ratio") > threshold)
         .select("fipscounty", "county", "scripts_per_10k", "state_per_10k", "rate_ratio")
     )
