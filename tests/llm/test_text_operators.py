@@ -242,6 +242,35 @@ def test_line_dedup(spark, odd):
     assert line_dedup.drop_repeated_lines(odd).count() == odd.count()
 
 
+def test_like_lines_are_those_of_brute_force(spark):
+    rng = np.random.default_rng(12)
+    lines = set()
+    for seed in range(12):  # the words of a line in other orders have its fingerprint, but aren't like it
+        words = prose(70 + seed, 40).split()
+        for turn in (0, 13, 26):
+            turned = words[turn:] + words[:turn]
+            lines.add(" ".join(turned))
+            for _ in range(5):
+                new = list(turned)
+                for at in rng.integers(0, 40, rng.integers(1, 4)):
+                    new[at] = str(rng.choice(WORDS))
+                lines.add(" ".join(new))
+    lines |= {"river", "river river", "river river river", "stone candle", "candle stone"}
+    lines = sorted(lines)
+    prints = line_dedup.line_simhashes([x.encode() for x in lines]).view(np.uint64)
+    near = np.bitwise_count(prints[:, None] ^ prints) <= line_dedup.RADIUS
+    links = [(i, j) for i, j in np.argwhere(near).tolist() if i < j and line_dedup.edit_similarity(lines[i], lines[j]) >= 0.8]
+    label = simhash_dedup.stars(len(lines), *np.array(links).T)
+    want = {frozenset(lines[i] for i in np.flatnonzero(label == k)) for k in set(label.tolist()) if (label == k).sum() > 1}
+    docs = spark.createDataFrame([("\n".join(lines[i::7]),) for i in range(7)], "text string")
+    named = {line_dedup.line_hash(x.encode()): x for x in lines}
+    found = {}
+    for r in line_dedup.similar_lines(docs).collect():
+        found.setdefault(r.component, []).append(named[r.node])
+    assert {frozenset(v) for v in found.values()} == want
+    assert sum(map(len, found.values())) == sum(map(len, want))
+
+
 def test_fingerprints(spark, odd):
     a, b = prose(60, 300).replace("river", "river\n"), prose(61, 300)
     whole = multiset_hash.fingerprint(a)
