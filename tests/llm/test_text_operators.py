@@ -245,7 +245,7 @@ def test_line_dedup(spark, odd):
 def test_like_lines_are_those_of_brute_force(spark):
     rng = np.random.default_rng(12)
     lines = set()
-    for seed in range(12):  # the words of a line in other orders have its fingerprint, but aren't like it
+    for seed in range(12):  # the words of a line in other orders are the same, but aren't like it
         words = prose(70 + seed, 40).split()
         for turn in (0, 13, 26):
             turned = words[turn:] + words[:turn]
@@ -257,9 +257,8 @@ def test_like_lines_are_those_of_brute_force(spark):
                 lines.add(" ".join(new))
     lines |= {"river", "river river", "river river river", "stone candle", "candle stone"}
     lines = sorted(lines)
-    prints = line_dedup.line_simhashes([x.encode() for x in lines]).view(np.uint64)
-    near = np.bitwise_count(prints[:, None] ^ prints) <= line_dedup.RADIUS
-    links = [(i, j) for i, j in np.argwhere(near).tolist() if i < j and line_dedup.edit_similarity(lines[i], lines[j]) >= 0.8]
+    pairs = ((i, j) for j in range(len(lines)) for i in range(j))
+    links = [(i, j) for i, j in pairs if line_dedup.edit_similarity(lines[i], lines[j], 0.8) >= 0.8]
     label = simhash_dedup.stars(len(lines), *np.array(links).T)
     want = {frozenset(lines[i] for i in np.flatnonzero(label == k)) for k in set(label.tolist()) if (label == k).sum() > 1}
     docs = spark.createDataFrame([("\n".join(lines[i::7]),) for i in range(7)], "text string")
