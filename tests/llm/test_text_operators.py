@@ -166,18 +166,24 @@ def test_scores(spark, odd):
     assert none.agg(F.sum("n_known"), F.sum("train_tokens")).first() == (0, 0)
 
 
-def test_trie_probabilities_sum_to_one():
-    text = (prose(40, 500) + " ").encode()
-    grams = ppm.sequences(text)
-    counted = {}
-    for n in range(1, ppm.LENGTH + 1):
-        found, count = np.unique(grams & np.uint64((1 << 8 * n) - 1), return_counts=True)
-        counted[n] = (found[count > 1], count[count > 1])
-    trie = ppm.Trie(counted)
-    for context in (b"rive", b"zzzz", b" ver", b"xxri"):
-        head = int.from_bytes(context, "big") << 8
-        assert (10 ** trie.log10(np.array([head + s for s in range(256)], dtype=np.uint64))).sum() == pytest.approx(1, abs=0.01)
-    assert trie.score([text])[0] > trie.score([text[::-1]])[0]
+def test_trie_probabilities_sum_to_one(spark):
+    text = prose(40, 500) + " "
+    trie = ppm.fit_trie(spark.createDataFrame([(text.encode(),)], "raw binary"))
+    contexts = [int.from_bytes(c, "big") << 8 for c in (b"rive", b"zzzz", b" ver", b"xxri")]
+    wanted = spark.createDataFrame([(c + s,) for c in contexts for s in range(256)], "gram long")
+    got = {r.gram: 10**r.value for r in ppm.log10_probabilities(wanted, trie).collect()}
+    for c in contexts:
+        assert sum(got[c + s] for s in range(256)) == pytest.approx(1, abs=0.01)
+
+
+def test_rare_sequences_keep_their_scores_in_a_large_corpus(spark):
+    rare = "Жил-был у бабушки серенький козлик"
+    training = spark.createDataFrame([(i, rare) for i in range(3)] + [(9, prose(41, 120_000))], "doc_id bigint, text string")
+    docs = spark.createDataFrame([(1, rare), (2, rare[::-1])], "doc_id bigint, text string")
+    got = {r.doc_id: r.score for r in ppm.score_texts(docs, training).collect()}
+    assert got[1] > -0.3 * len(rare.encode()) > got[2]
+    joined = {r.doc_id: r.score for r in ppm.score_texts(docs, training, frequent_sequences=20).collect()}
+    assert joined == pytest.approx(got)
 
 
 def test_personal_data(spark, odd):
