@@ -24,8 +24,8 @@ from rxatlas.operators.materialize import materialize
 KINDS = ("email", "ip", "card", "phone")
 #: Documents whose spans the model learns from, on average, and the most spans of a kind.
 SAMPLE, EXAMPLES = 20_000, 80
-#: Tokens of the longest segment.
-LONGEST = 12
+#: Tokens of the longest segment: an address with several names before and many after the sign.
+LONGEST = 24
 
 _LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 _HOST = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+")
@@ -34,7 +34,10 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _NUMBERS = re.compile(r"[+(]{0,2}[0-9](?:[ ().+-]{0,3}[0-9])++")
 _AT = re.compile(r"@|[(\[]at[)\]]")
-_TOKEN = re.compile(r"[0-9]+|[A-Za-z]+|[^\sA-Za-z0-9]")
+_TOKEN = re.compile(r"[(\[](?:at|dot)[)\]]|[0-9]+|[A-Za-z]+|[^\sA-Za-z0-9]")
+_BEFORE_AT = re.compile(r"(?<![\w.%+-])(?:[\w.%+-]++ ?[(\[]dot[)\]] ?)*+[\w.%+-]++ ?$")
+_JOINT = r"(?:[.@]| ?[(\[](?:at|dot)[)\]] ?)"
+_GOES_ON, _CAME_BEFORE = re.compile(rf"{_JOINT}[\w-]"), re.compile(rf"[\w-]{_JOINT}$")
 _NOT_DIGIT = re.compile(r"[^0-9]+")
 
 Span = tuple[int, int, str]
@@ -74,8 +77,8 @@ def doubtful(text: str, base: list[Span]) -> list[tuple[int, int]]:
     places = [m.span() for m in _NUMBERS.finditer(text) if m.end() - m.start() >= 9]
     if "@" in text or "at)" in text or "at]" in text:
         for m in _AT.finditer(text):
-            left = re.search(r"[\w.%+-]+ ?$", text[max(0, m.start() - 64) : m.start()])
-            right = re.match(r" ?[\w-]+(?: ?(?:\.|[(\[]dot[)\]]) ?[\w-]+)+", text[m.end() : m.end() + 128])
+            left = _BEFORE_AT.search(text[max(0, m.start() - 128) : m.start()])
+            right = re.match(r" ?[\w-]+(?: ?(?:\.|[(\[]dot[)\]]) ?[\w-]+)+", text[m.end() : m.end() + 256])
             if left and right:
                 places.append((m.start() - len(left.group()), m.end() + right.end()))
     out, cut, k = [], sorted((s[0], s[1]) for s in base), 0
@@ -103,6 +106,7 @@ def features(region: str, start: int, end: int) -> list[str]:
     out.append(f"luhn={n >= 14 and n <= 19 and luhn(''.join(groups))}")
     out.append(f"address={s.count('.') == 3 and len(groups) == 4 and _NOT_DIGIT.sub('', s.replace('.', '')) == s.replace('.', '') and small_parts(s)}")
     out.append(f"at={bool(_AT.search(s))},{'.' in s or 'dot' in s}")
+    out.append(f"cut={bool(_CAME_BEFORE.search(region[max(0, start - 8) : start]))},{bool(_GOES_ON.match(region, end))}")
     out.append(f"brackets={s.count('(') == s.count(')')}")
     out.append(f"edges={start == 0 or region[start - 1] == ' '},{end == len(region) or region[end] == ' '}")
     return out

@@ -202,6 +202,9 @@ def test_personal_data(spark, odd):
     })
     joined = f"call +1 (736) 555-2678 {card()} now"  # the patterns take both for one number
     assert pii.pattern_spans(joined) == []
+    for spelled in ("joe [at] mail [dot] example [dot] com", "joe [dot] smith [at] mail [dot] example [dot] com"):
+        text = f"Write to {spelled}, please"
+        assert [(k, text[a + x:a + y]) for a, b in pii.doubtful(text, []) for x, y, k in model.spans(text[a:b])] == [("email", spelled)]
     docs = odd.select("doc_id", "text", "base").union(spark.createDataFrame([(60, joined, 0)], "doc_id bigint, text string, base int"))
     got = {r.doc_id: r for r in pii.find_personal_data(docs, model).collect()}
     assert [(s.kind, joined[s.start:s.end]) for s in got[60].found] == [("phone", "+1 (736) 555-2678"), ("card", joined[23:39])]
