@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 
 from rxatlas.llm.frames import shard_starts
 
-LEVELS, LANES = 12, 64
+#: So many levels that the last one stays sparse for any text that fits in a row.
+LEVELS, LANES = 24, 64
 _LOWEST = -(1 << 63)
 
 

@@ -286,6 +286,8 @@ def test_fingerprints(spark, odd):
     assert multiset_hash.edited(whole, a, a + "\n" + b).hex() == multiset_hash.fingerprint(a + "\n" + b).hex()
     assert multiset_hash.Fingerprint.from_hex(whole.hex()).likeness(whole) == 1
     assert whole.likeness(multiset_hash.fingerprint(a[:-60])) > 0.7 > 0.3 > whole.likeness(multiset_hash.fingerprint(b))
+    long, other = (multiset_hash.fingerprint(" ".join(map(str, range(k, k + 1_000_000)))) for k in (0, 2_000_000))
+    assert long.likeness(other) < 0.2
     docs = [(i, prose(i, 5 + i % 50)) for i in range(200)]
     frame = spark.createDataFrame(docs, "doc_id bigint, text string")
     import hashlib
