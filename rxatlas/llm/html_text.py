@@ -22,12 +22,17 @@ _TAG = re.compile(
     re.S | re.I,
 )
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
-#: Words in a class, id or role that mark what is not part of an article.
-_ASIDE = re.compile(
-    r"(?<![a-z])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|gdpr|comments?|disqus|replies|respond|sidebar|menu|nav\w*|"
-    r"breadcrumbs?|footer|masthead|site-?header|page-?header|contentinfo|complementary|search|related|share|sharing|social|newsletter|subscribe|signup|"
-    r"login|popup|modal|overlay|pagination|pager|widget|toolbar|skip-?link|hidden)(?![a-z])", re.I,
+_PARTS = (
+    "ads?|advert[a-z]*|sponsor[a-z]*|promo[a-z]*|banner|cookies?|consent|notice|gdpr|comments?|disqus|replies|respond|sidebar|menu|nav[a-z]*|"
+    "breadcrumbs?|footer|masthead|site-?header|page-?header|contentinfo|complementary|search|related|share|sharing|social|newsletter|subscribe|signup|"
+    "login|popup|modal|overlay|pagination|pager|widget|toolbar|skip-?link|hidden"
 )
+_PLACES = (
+    "[0-9]+|top|bottom|left|right|main|primary|secondary|site|page|post|global|mobile|desktop|sticky|fixed|area|bar|block|box|buttons?|container|form|"
+    "icons?|inner|items?|links?|list|media|policy|posts|articles|section|slot|thread|unit|wrap|wrapper"
+)
+#: A class, id or role that marks what is not part of an article. All of the name must say so: a wrapper "with-sidebar" is none.
+_ASIDE = re.compile(rf"(?<!\S)(?:(?:{_PLACES})[-_]+)*(?:{_PARTS})(?:[-_]+(?:{_PARTS}|{_PLACES}))*(?!\S)", re.I)
 _LEFT_OUT = {"nav", "footer", "aside", "form", "button", "select", "iframe", "object", "dialog", "menu", "head"}
 _ARTICLE = {"article", "main"}
 _BLOCKS = {
@@ -40,6 +45,8 @@ _ENDS = {"p": {"p"}, "li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td":
 _VOID = {"hr", "br", "img", "input", "meta", "link", "area", "base", "col", "embed", "source", "track", "wbr"}
 #: Share of the best element's points that a sibling needs.
 SIBLING = 0.2
+#: A main text of fewer characters is compared with the one found without regard to names.
+LITTLE = 100
 
 
 class Element:
@@ -53,8 +60,8 @@ class Element:
         return self.points * (1 - self.linked / self.chars) if self.chars else 0.0
 
 
-def blocks_of(page: str) -> list[tuple[str, int, Element]]:
-    """Text, characters in links, and element of each block of a page, less those that are left out."""
+def blocks_of(page: str, by_name: bool = True) -> list[tuple[str, int, Element]]:
+    """Text, characters in links, and element of each block of a page, less those that are left out by element or, with ``by_name``, class, id or role."""
     top = here = Element("", None, False)
     blocks, parts, linked, in_link, at = [], [], 0, False, 0
 
@@ -102,7 +109,7 @@ def blocks_of(page: str) -> list[tuple[str, int, Element]]:
         inside = here
         while inside is not top and inside.tag not in _ARTICLE:
             inside = inside.parent
-        names = " ".join(a or b or c for a, b, c in _NAMES.findall(m.group(4))) if "=" in m.group(4) else ""
+        names = " ".join(a or b or c for a, b, c in _NAMES.findall(m.group(4))) if by_name and "=" in m.group(4) else ""
         aside = tag in _LEFT_OUT or tag == "header" and inside is top or tag not in ("body", "html", "article", "main") and bool(_ASIDE.search(names))
         here = Element(tag, here, here.out or aside)
     if at < len(page):
@@ -112,8 +119,20 @@ def blocks_of(page: str) -> list[tuple[str, int, Element]]:
 
 
 def main_text(page: str | None) -> str:
-    """The blocks of the main text, one to a line; empty if there is none."""
-    blocks = blocks_of(page or "")
+    """The blocks of the main text, one to a line; empty if there is none.
+
+    If names of classes leave little, and ten times as much is found without them, they marked the article itself.
+    """
+    text = best_text(blocks_of(page or ""))
+    if page and len(text) < LITTLE:
+        again = best_text(blocks_of(page, by_name=False))
+        if len(again) > 10 * len(text):
+            return again
+    return text
+
+
+def best_text(blocks: list[tuple[str, int, Element]]) -> str:
+    """The blocks in and beside the element with the most points."""
     if not blocks:
         return ""
     elements = {}

@@ -225,6 +225,9 @@ def test_page_text(spark):
     assert (got[1], got[2], got[3]) == (want, "", "")
     assert got[4] == "Head & line\nOne, two three.\nFour five"
     assert got[5] == want
+    for name in ("content with-sidebar", "no-sidebar", "post hidden-print", "sidebar"):  # the last one is wrong, but holds all there is
+        inside = page[page.index("<h1>") : page.index("</article>")]
+        assert html_text.main_text(f'<div class="{name}">{inside}</div><nav>Home</nav>') == want
 
 
 def test_line_dedup(spark, odd):
