@@ -147,6 +147,10 @@ def test_grammar_gives_back_any_run():
     ids = np.concatenate([rng.choice([5, 6, 7], 4000), np.full(1001, 9), np.tile([1, 2, 3, 4], 900)]).astype("<u4")
     sequence, rules = token_store.repair(ids, 100)
     assert len(sequence) < len(ids) / 2
+    # a doubled pair that saves little comes first, and many other pairs are frequent
+    pairs = [[9, 9]] * 400 + [[1000 + k, 2000 + k] for k in range(100) for _ in range(200)]
+    mixed = np.concatenate([[*pairs[k], 10_000 + i] for i, k in enumerate(rng.permutation(len(pairs)))]).astype("<u4")
+    assert len(token_store.repair(mixed, 100_000)[0]) < 0.7 * len(mixed)
     block = token_store.Block(100, rules.astype("<u4").tobytes(), token_store.rule_lengths(rules, 100).astype("<u4").tobytes(), sequence.astype("<u4").tobytes())
     for start, n in ((0, len(ids)), (0, 1), (4990, 40), (len(ids) - 3, 3), (17, 0)):
         assert (block.decode(start, n) == ids[start:start + n]).all()
