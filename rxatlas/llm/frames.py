@@ -21,12 +21,12 @@ def without(df: DataFrame, *names: str) -> DataFrame:
     return df.select(*[F.col(f"`{c}`") for c in df.columns if c.lower() not in drop])
 
 
-def add_columns(df: DataFrame, inputs: list[Column], fn: Callable, schema: str) -> DataFrame:
+def add_columns(df: DataFrame, inputs: list[Column], fn: Callable, schema: str, lists: bool = True) -> DataFrame:
     """Append the columns of ``schema``, computed in Python from the columns ``inputs``.
 
     ``fn`` is called once in each task and returns a function that takes one list for each input
-    and returns one list for each new column. All other columns pass through untouched; a column
-    that has the name of a new one is replaced.
+    and returns one list for each new column. Without ``lists`` it takes Arrow arrays, and may return
+    arrays. All other columns pass through untouched; a column that has the name of a new one is replaced.
     """
     new = StructType.fromDDL(schema)
     kept = without(df, *new.names)
@@ -37,7 +37,7 @@ def add_columns(df: DataFrame, inputs: list[Column], fn: Callable, schema: str)
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         work, types = fn(), to_arrow_schema(new)
         for batch in batches:
-            made = work(*[batch.column(n + i).to_pylist() for i in range(len(names))])
+            made = work(*[c.to_pylist() if lists else c for c in batch.columns[n:]])
             columns = [pa.array(v, type=t.type) for v, t in zip(made, types)]
             yield pa.RecordBatch.from_arrays([*batch.columns[:n], *columns], names=[*batch.schema.names[:n], *new.names])
 
