@@ -8,12 +8,15 @@ and return what they wrote, read back.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rxatlas.operators.materialize import materialize
 from rxatlas.operators.stats import describe_approx, describe_numeric
 from rxatlas.operators.stats import null_profile as _null_profile
-from rxatlas.plans import association, comparison, crosswalk, deaths, deliveries, hot_spots, loads, map_page, maps, prescribing, providers, quality, regions, yearly
+from rxatlas.plans import association, comparison, crosswalk, deaths, deliveries, drug_effects, drug_spelling, hot_spots, loads, map_page, maps
+from rxatlas.plans import neighbours, patients, prescribing, providers, quality, regions, small_counts, yearly
 from rxatlas.session import fresh_output_dir
 from rxatlas.sources.files import read_indexed_csv, write_geojson_features, write_indexed_csv
 from rxatlas.sources.tables import read_versioned_table, replace_table
@@ -27,167 +30,74 @@ def _t(spark: SparkSession, path: str) -> Tables:
     return Tables(spark, path)
 
 
-# ZIP to county lookups
-def zip_to_county(spark: SparkSession, path: str) -> DataFrame:
-    return crosswalk.zip_to_county(_t(spark, path))
-
-
-def zip_to_county_single(spark: SparkSession, path: str) -> DataFrame:
-    return crosswalk.zip_to_county_single(_t(spark, path))
+def over_tables(analysis: Callable[[Tables], DataFrame]) -> Callable[[SparkSession, str], DataFrame]:
+    """``analysis`` with its default parameters, as a function of a session and the folder of input tables."""
 
+    def job(spark: SparkSession, path: str) -> DataFrame:
+        return analysis(_t(spark, path))
 
-def zip_to_county_overall(spark: SparkSession, path: str) -> DataFrame:
-    return crosswalk.zip_to_county_overall(_t(spark, path))
+    job.__name__, job.__doc__ = analysis.__name__, analysis.__doc__
+    return job
 
 
-def zip_to_populated_county(spark: SparkSession, path: str) -> DataFrame:
-    return crosswalk.zip_to_populated_county(_t(spark, path))
+# ZIP to county lookups
+zip_to_county = over_tables(crosswalk.zip_to_county)
+zip_to_county_single = over_tables(crosswalk.zip_to_county_single)
+zip_to_county_overall = over_tables(crosswalk.zip_to_county_overall)
+zip_to_populated_county = over_tables(crosswalk.zip_to_populated_county)
 
 
 # County prescribing rates
-def county_opioid_rate(spark: SparkSession, path: str) -> DataFrame:
-    return prescribing.county_opioid_rate(_t(spark, path))
-
-
-def county_opioid_rate_unique_drugs(spark: SparkSession, path: str) -> DataFrame:
-    return prescribing.county_opioid_rate_unique_drugs(_t(spark, path))
-
-
-def county_opioid_rate_draft(spark: SparkSession, path: str) -> DataFrame:
-    return prescribing.county_opioid_rate_draft(_t(spark, path))
-
-
-def county_generic_rate(spark: SparkSession, path: str) -> DataFrame:
-    return prescribing.county_generic_rate(_t(spark, path))
-
-
-def high_prescribing_counties(spark: SparkSession, path: str) -> DataFrame:
-    return prescribing.high_prescribing_counties(_t(spark, path))
-
-
-def zip_generic_claims(spark: SparkSession, path: str) -> DataFrame:
-    return prescribing.zip_generic_claims(_t(spark, path))
-
-
-def opioid_county_coverage(spark: SparkSession, path: str) -> DataFrame:
-    return prescribing.opioid_county_coverage(_t(spark, path))
+county_opioid_rate = over_tables(prescribing.county_opioid_rate)
+county_opioid_rate_unique_drugs = over_tables(prescribing.county_opioid_rate_unique_drugs)
+county_opioid_rate_draft = over_tables(prescribing.county_opioid_rate_draft)
+county_generic_rate = over_tables(prescribing.county_generic_rate)
+high_prescribing_counties = over_tables(prescribing.high_prescribing_counties)
+zip_generic_claims = over_tables(prescribing.zip_generic_claims)
+opioid_county_coverage = over_tables(prescribing.opioid_county_coverage)
 
 
 # Overdose deaths
-def overdose_reports_current(spark: SparkSession, path: str) -> DataFrame:
-    return deaths.overdose_reports_current(_t(spark, path))
-
-
-def county_death_rate(spark: SparkSession, path: str) -> DataFrame:
-    return deaths.county_death_rate(_t(spark, path))
-
-
-def county_death_rate_typed(spark: SparkSession, path: str) -> DataFrame:
-    return deaths.county_death_rate_typed(_t(spark, path))
-
-
-def county_death_percent(spark: SparkSession, path: str) -> DataFrame:
-    return deaths.county_death_percent(_t(spark, path))
-
-
-def county_urban_rural(spark: SparkSession, path: str) -> DataFrame:
-    return deaths.county_urban_rural(_t(spark, path))
-
-
-def overdose_trend(spark: SparkSession, path: str) -> DataFrame:
-    return deaths.overdose_trend(_t(spark, path))
-
-
-def overdose_metrics(spark: SparkSession, path: str) -> DataFrame:
-    return deaths.overdose_metrics(_t(spark, path))
+overdose_reports_current = over_tables(deaths.overdose_reports_current)
+county_death_rate = over_tables(deaths.county_death_rate)
+county_death_rate_typed = over_tables(deaths.county_death_rate_typed)
+county_death_percent = over_tables(deaths.county_death_percent)
+county_urban_rural = over_tables(deaths.county_urban_rural)
+overdose_trend = over_tables(deaths.overdose_trend)
+overdose_metrics = over_tables(deaths.overdose_metrics)
 
 
 # Data checks
-def state_zip_count(spark: SparkSession, path: str) -> DataFrame:
-    return quality.state_zip_count(_t(spark, path))
-
-
-def state_counties(spark: SparkSession, path: str) -> DataFrame:
-    return quality.state_counties(_t(spark, path))
-
-
-def county_zip_counts(spark: SparkSession, path: str) -> DataFrame:
-    return quality.county_zip_counts(_t(spark, path))
-
-
-def claim_reconciliation(spark: SparkSession, path: str) -> DataFrame:
-    return quality.claim_reconciliation(_t(spark, path))
-
-
-def claim_reconciliation_by_specialty(spark: SparkSession, path: str) -> DataFrame:
-    return quality.claim_reconciliation_by_specialty(_t(spark, path))
-
-
-def unmatched_providers(spark: SparkSession, path: str) -> DataFrame:
-    return quality.unmatched_providers(_t(spark, path))
-
-
-def region_name_match(spark: SparkSession, path: str) -> DataFrame:
-    return quality.region_name_match(_t(spark, path))
+state_zip_count = over_tables(quality.state_zip_count)
+state_counties = over_tables(quality.state_counties)
+county_zip_counts = over_tables(quality.county_zip_counts)
+claim_reconciliation = over_tables(quality.claim_reconciliation)
+claim_reconciliation_by_specialty = over_tables(quality.claim_reconciliation_by_specialty)
+unmatched_providers = over_tables(quality.unmatched_providers)
+region_name_match = over_tables(quality.region_name_match)
 
 
 # Providers and specialties
-def drug_name_flags(spark: SparkSession, path: str) -> DataFrame:
-    return providers.drug_name_flags(_t(spark, path))
-
-
-def prescriber_claim_split(spark: SparkSession, path: str) -> DataFrame:
-    return providers.prescriber_claim_split(_t(spark, path))
-
-
-def specialty_profile(spark: SparkSession, path: str) -> DataFrame:
-    return providers.specialty_profile(_t(spark, path))
-
-
-def specialty_claim_share(spark: SparkSession, path: str) -> DataFrame:
-    return providers.specialty_claim_share(_t(spark, path))
-
-
-def prescriber_opioid_outliers(spark: SparkSession, path: str) -> DataFrame:
-    return providers.prescriber_opioid_outliers(_t(spark, path))
-
-
-def top_prescribers(spark: SparkSession, path: str) -> DataFrame:
-    return providers.top_prescribers(_t(spark, path))
+drug_name_flags = over_tables(providers.drug_name_flags)
+prescriber_claim_split = over_tables(providers.prescriber_claim_split)
+specialty_profile = over_tables(providers.specialty_profile)
+specialty_claim_share = over_tables(providers.specialty_claim_share)
+prescriber_opioid_outliers = over_tables(providers.prescriber_opioid_outliers)
+top_prescribers = over_tables(providers.top_prescribers)
 
 
 # Prescribing and deaths association
-def county_association_table(spark: SparkSession, path: str) -> DataFrame:
-    return association.county_association_table(_t(spark, path))
-
-
-def describe_association(spark: SparkSession, path: str) -> DataFrame:
-    return association.describe_association(_t(spark, path))
-
-
-def corr_association(spark: SparkSession, path: str) -> DataFrame:
-    return association.corr_association(_t(spark, path))
-
-
-def corr_by_county_type(spark: SparkSession, path: str) -> DataFrame:
-    return association.corr_by_county_type(_t(spark, path))
-
-
-def ols_by_county_type(spark: SparkSession, path: str) -> DataFrame:
-    return association.ols_by_county_type(_t(spark, path))
-
-
-def scatter_points(spark: SparkSession, path: str) -> DataFrame:
-    return association.scatter_points(_t(spark, path))
-
-
-def generic_death_association(spark: SparkSession, path: str) -> DataFrame:
-    return association.generic_death_association(_t(spark, path))
+county_association_table = over_tables(association.county_association_table)
+describe_association = over_tables(association.describe_association)
+corr_association = over_tables(association.corr_association)
+corr_by_county_type = over_tables(association.corr_by_county_type)
+ols_by_county_type = over_tables(association.ols_by_county_type)
+scatter_points = over_tables(association.scatter_points)
+generic_death_association = over_tables(association.generic_death_association)
 
 
 # Regions
-def region_rates(spark: SparkSession, path: str) -> DataFrame:
-    return regions.region_rates(_t(spark, path))
+region_rates = over_tables(regions.region_rates)
 
 
 def specialty_density(spark: SparkSession, path: str) -> DataFrame:
@@ -237,8 +147,7 @@ def provider_county_overwrite(spark: SparkSession, path: str) -> DataFrame:
     return loads.replace_provider_county(spark, _t(spark, path), fresh_output_dir(spark, "provider_county"))
 
 
-def provider_serial_ids(spark: SparkSession, path: str) -> DataFrame:
-    return loads.provider_serial_ids(_t(spark, path))
+provider_serial_ids = over_tables(loads.provider_serial_ids)
 
 
 # Maps
@@ -254,8 +163,7 @@ def map_center(spark: SparkSession, path: str) -> DataFrame:
     return maps.map_center(_t(spark, path).county_shapes)
 
 
-def overdose_geo_panel(spark: SparkSession, path: str) -> DataFrame:
-    return maps.overdose_geo_panel(_t(spark, path))
+overdose_geo_panel = over_tables(maps.overdose_geo_panel)
 
 
 def metric_slices(spark: SparkSession, path: str) -> DataFrame:
@@ -302,32 +210,13 @@ def overdose_reports_stream(spark: SparkSession, path: str) -> DataFrame:
     return read_versioned_table(spark, f"{out}/table")
 
 
-def county_opioid_rate_single(spark: SparkSession, path: str) -> DataFrame:
-    return prescribing.county_opioid_rate_single(_t(spark, path))
-
-
-def county_opioid_rate_overall(spark: SparkSession, path: str) -> DataFrame:
-    return prescribing.county_opioid_rate_overall(_t(spark, path))
-
-
-def county_opioid_rate_all_states(spark: SparkSession, path: str) -> DataFrame:
-    return prescribing.county_opioid_rate_all_states(_t(spark, path))
-
-
-def county_rate_by_year(spark: SparkSession, path: str) -> DataFrame:
-    return yearly.county_rate_by_year(_t(spark, path))
-
-
-def yearly_association(spark: SparkSession, path: str) -> DataFrame:
-    return yearly.yearly_association(_t(spark, path))
-
-
-def county_opioid_cost(spark: SparkSession, path: str) -> DataFrame:
-    return prescribing.county_opioid_cost(_t(spark, path))
-
-
-def county_long_acting_share(spark: SparkSession, path: str) -> DataFrame:
-    return prescribing.county_long_acting_share(_t(spark, path))
+county_opioid_rate_single = over_tables(prescribing.county_opioid_rate_single)
+county_opioid_rate_overall = over_tables(prescribing.county_opioid_rate_overall)
+county_opioid_rate_all_states = over_tables(prescribing.county_opioid_rate_all_states)
+county_rate_by_year = over_tables(yearly.county_rate_by_year)
+yearly_association = over_tables(yearly.yearly_association)
+county_opioid_cost = over_tables(prescribing.county_opioid_cost)
+county_long_acting_share = over_tables(prescribing.county_long_acting_share)
 
 
 def yearly_claims_load(spark: SparkSession, path: str) -> DataFrame:
@@ -337,24 +226,11 @@ def yearly_claims_load(spark: SparkSession, path: str) -> DataFrame:
     return deliveries.accepted_claims(spark, out)
 
 
-def county_change_drivers(spark: SparkSession, path: str) -> DataFrame:
-    return comparison.county_change_drivers(_t(spark, path))
-
-
-def specialty_adjusted_prescribing(spark: SparkSession, path: str) -> DataFrame:
-    return comparison.specialty_adjusted_prescribing(_t(spark, path))
-
-
-def county_profile(spark: SparkSession, path: str) -> DataFrame:
-    return comparison.county_profile(_t(spark, path))
-
-
-def overdose_hot_spots(spark: SparkSession, path: str) -> DataFrame:
-    return hot_spots.overdose_hot_spots(_t(spark, path))
-
-
-def death_rate_panel_fit(spark: SparkSession, path: str) -> DataFrame:
-    return yearly.death_rate_panel_fit(_t(spark, path))
+county_change_drivers = over_tables(comparison.county_change_drivers)
+specialty_adjusted_prescribing = over_tables(comparison.specialty_adjusted_prescribing)
+county_profile = over_tables(comparison.county_profile)
+overdose_hot_spots = over_tables(hot_spots.overdose_hot_spots)
+death_rate_panel_fit = over_tables(yearly.death_rate_panel_fit)
 
 
 def overdose_map_page(spark: SparkSession, path: str) -> DataFrame:
@@ -362,3 +238,15 @@ def overdose_map_page(spark: SparkSession, path: str) -> DataFrame:
     layer = materialize(map_page.map_layer(_t(spark, path)))
     map_page.write_map_page(spark, layer, f"{fresh_output_dir(spark, 'map')}/map.html")
     return layer.select(*map_page.LAYER)
+
+
+# Neighbours, small counts and suppressed ones
+county_neighbours = over_tables(neighbours.county_neighbours)
+death_rate_clustering = over_tables(neighbours.death_rate_clustering)
+smoothed_death_rates = over_tables(small_counts.smoothed_death_rates)
+county_rate_intervals = over_tables(small_counts.county_rate_intervals)
+county_opioid_patients = over_tables(patients.county_opioid_patients)
+
+# Drugs
+opioid_type_death_test = over_tables(drug_effects.opioid_type_death_test)
+unknown_drug_names = over_tables(drug_spelling.unknown_drug_names)

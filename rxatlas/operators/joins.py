@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rxatlas.operators.materialize import materialize
+
 # Largest number of rows sent to every task as a broadcast; above it the join shuffles.
 BROADCAST_ROW_LIMIT = 2_000_000
 
@@ -22,6 +24,15 @@ def join_checked(big: DataFrame, small: DataFrame, on, how: str = "inner",
     return big.join(side, on, how)
 
 
+def missing_keys(rows: DataFrame, known: DataFrame, key: str) -> DataFrame:
+    """The distinct values of ``key`` in ``rows`` that ``known`` lacks.
+
+    Only distinct keys are shuffled, and the result is stored once, so that sizing it and joining it do
+    not each read ``rows`` again.
+    """
+    return materialize(rows.select(key).distinct().join(known.select(key), key, "left_anti"))
+
+
 def key_coverage(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """How many distinct ``key`` values both sides share and how many each has alone (one row)."""
     a = left.select(key).distinct().withColumn("_l", F.lit(True))

@@ -199,7 +199,7 @@ def corr_matrix(df: DataFrame, cols: Sequence[str], by: Sequence[str] = ()) -> D
     structs = []
     for a, b, tag in pairs:
         n, sxx, syy, sxy = (F.col(f"{p}_{tag}") for p in ("n", "sxx", "syy", "sxy"))
-        r = F.when((n >= 2) & (sxx > 0) & (syy > 0), sxy / F.sqrt(sxx * syy))
+        r = F.when((n >= 2) & (sxx > 0) & (syy > 0), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), sxy / F.sqrt(sxx * syy))))
         structs.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), n.alias("n"), r.alias("r")))
         if a != b:
             structs.append(F.struct(F.lit(b).alias("col_a"), F.lit(a).alias("col_b"), n.alias("n"), r.alias("r")))

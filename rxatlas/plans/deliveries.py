@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rxatlas.operators.joins import join_checked, missing_keys
 from rxatlas.tables import Tables
 
 MEASURES = "total_claim_count BIGINT, total_day_supply BIGINT, total_drug_cost DECIMAL(18,2), bene_count BIGINT"
@@ -32,14 +33,14 @@ def drug_names(t: Tables) -> DataFrame:
 
 
 def classified_claims(t: Tables) -> DataFrame:
-    """Every yearly row with ``opioid`` and ``reason``: why it is rejected, or NULL if it is accepted."""
-    known = t.prescriber.select(F.col("npi").alias("_npi")).distinct()
-    rows = (
-        t.prescription_yearly.withColumn("name_key", name_key("drug_name"))
-        .join(drug_names(t), "name_key", "left")
-        .join(known, F.col("npi") == F.col("_npi"), "left")
-    )
-    no_drug, no_prescriber = F.col("spellings").isNull(), F.col("_npi").isNull()
+    """Every yearly row with ``opioid`` and ``reason``: why it is rejected, or NULL if it is accepted.
+
+    Rows stay where they are: they meet the catalogue, which is bounded by the list of drugs, and the few ids without a prescriber.
+    """
+    rows = t.prescription_yearly.withColumn("name_key", name_key("drug_name")).join(F.broadcast(drug_names(t)), "name_key", "left")
+    orphans = missing_keys(t.prescription_yearly, t.prescriber, "npi").withColumn("_orphan", F.lit(True))
+    rows = join_checked(rows, orphans, "npi", "left")
+    no_drug, no_prescriber = F.col("spellings").isNull(), F.col("_orphan").isNotNull() | F.col("npi").isNull()
     reason = F.when(no_drug & no_prescriber, "both").when(no_drug, "no_drug").when(no_prescriber, "no_prescriber")
     own = F.array_contains("spellings", F.col("drug_name"))
     return rows.withColumn("reason", reason).withColumns({

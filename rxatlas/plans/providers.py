@@ -211,13 +211,14 @@ def provider_county_rows(t: Tables, prefix: str = "47") -> DataFrame:
     """Every prescriber with the county and population of its ZIP (``zip_to_populated_county``).
 
     A prescriber in a tied ZIP gets one row per tied county; one whose ZIP has no county gets one
-    row with county 'NA' and population 0.
+    row with county 'NA' and population 0. The lookup is bounded by geography and is sent to the prescribers,
+    so those without a ZIP or with a common one don't gather in one task.
     """
     lookup = zip_to_populated_county(t, prefix).select(
         F.col("zip").alias("_zip"), F.col("county").alias("_county"), F.col("population").alias("_pop")
     )
     p = t.prescriber
-    return p.join(lookup, p["nppes_provider_zip5"] == lookup["_zip"], "left").select(
+    return p.join(F.broadcast(lookup), p["nppes_provider_zip5"] == lookup["_zip"], "left").select(
         "npi",
         F.col("nppes_provider_last_org_name").alias("provider_lname"),
         F.col("nppes_provider_first_name").alias("provider_fname"),

@@ -11,8 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxatlas.functions.rates import percent_of
-from rxatlas.operators.joins import join_checked, key_coverage
-from rxatlas.operators.materialize import materialize
+from rxatlas.operators.joins import join_checked, key_coverage, missing_keys
 from rxatlas.plans.crosswalk import zip_to_populated_county
 from rxatlas.tables import Tables
 
@@ -114,11 +113,7 @@ def unmatched_prescriptions(t: Tables) -> DataFrame:
     """
     fact = t.prescription.select("npi", "drug_name", "total_claim_count", "total_drug_cost")
     names = t.drug.select("drug_name").distinct().withColumn("_has_drug", F.lit(True))
-    orphans = materialize(
-        fact.select("npi").distinct()
-        .join(t.prescriber.select("npi"), "npi", "left_anti")
-        .withColumn("_no_prescriber", F.lit(True))
-    )
+    orphans = missing_keys(fact, t.prescriber, "npi").withColumn("_no_prescriber", F.lit(True))
     flagged = join_checked(fact.join(names, "drug_name", "left"), orphans, "npi", "left")
     no_p = F.col("_no_prescriber").isNotNull()
     no_d = F.col("_has_drug").isNull()

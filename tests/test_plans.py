@@ -13,6 +13,8 @@ import re
 import pytest
 
 from rxatlas import jobs
+from rxatlas.plans import deliveries, providers
+from rxatlas.tables import Tables
 
 FACT_QUERIES = [
     "county_opioid_rate", "county_generic_rate", "zip_generic_claims", "specialty_profile",
@@ -96,3 +98,19 @@ def test_prescribers_stream_past_the_zip_lookup(spark, data_dir, name):
     assert subtrees
     for sub in subtrees:
         assert "prescriber.parquet" not in sub and "prescription.parquet" not in sub
+
+
+def test_growing_tables_stay_where_they_are(spark, data_dir):
+    # with automatic broadcasts off, as if every table were large
+    t = Tables(spark, str(data_dir / "sf0.01"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        placed, loaded = _plan(providers.provider_county_rows(t)), _plan(deliveries.classified_claims(t))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    for sub in _broadcast_subtrees(placed) + _broadcast_subtrees(loaded):
+        assert "prescriber.parquet" not in sub and "prescription_yearly.parquet" not in sub
+    for plan in (placed, loaded):
+        top = plan.splitlines()
+        below = [line for line in top if "Exchange" in line and ("nppes_provider_zip5" in line or "hashpartitioning(npi" in line)]
+        assert below == []
