@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -44,6 +45,15 @@ def add_columns(df: DataFrame, inputs: list[Column], fn: Callable, schema: str,
     return source.mapInArrow(run, StructType([*source.schema.fields[:n], *new.fields]))
 
 
+def in_chunks(texts: pa.Array, size: int = 1 << 23) -> Iterator[tuple[int, pa.Array]]:
+    """Pieces of an array with about ``size`` bytes each, or one longer text, and where they begin."""
+    part = np.cumsum(np.asarray(pc.fill_null(pc.binary_length(texts), 0)), dtype=np.int64) // size
+    cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(texts)]
+    for a, b in zip(cuts, cuts[1:]):
+        if b > a:
+            yield a, texts.slice(a, b - a)
+
+
 def crc_remainder(key: Column, of: int) -> Column:
     """crc32 of the key written as text, modulo ``of``; a null key counts as empty text."""
     return F.crc32(F.coalesce(key.cast("string"), F.lit("")).cast("binary")) % of

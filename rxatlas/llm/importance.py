@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rxatlas.llm.frames import add_columns, without
+from rxatlas.llm.frames import add_columns, in_chunks, without
 from rxatlas.operators.ids import add_serial_id
 from rxatlas.operators.materialize import materialize
 
@@ -31,20 +31,9 @@ LEAST_WORDS, PERCENT = 20, 10
 SEED = 2024
 #: Weights and noise are whole thousandths.
 UNIT = 1000
-#: Bytes of text that are split into words at once.
-CHUNK = 1 << 23
 _BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
-def in_chunks(texts: pa.Array) -> Iterator[tuple[int, pa.Array]]:
-    """Pieces of an array with about ``CHUNK`` bytes each, or one longer text, and where they begin."""
-    part = np.cumsum(np.asarray(pc.fill_null(pc.binary_length(texts), 0)), dtype=np.int64) // CHUNK
-    cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(texts)]
-    for a, b in zip(cuts, cuts[1:]):
-        if b > a:
-            yield a, texts.slice(a, b - a)
-
-
 def word_runs(texts: pa.Array, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """For each length up to ``longest``: the text and the kind of every run of so many words, and each kind's crc32.
 

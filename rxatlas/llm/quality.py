@@ -17,8 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rxatlas.llm.frames import add_columns, crc_remainder
-from rxatlas.llm.importance import in_chunks, word_runs
+from rxatlas.llm.frames import add_columns, crc_remainder, in_chunks
+from rxatlas.llm.importance import word_runs
 
 BUCKETS, RANK = 1 << 14, 8
 #: Labelled rows that the model learns from, on average.

@@ -10,6 +10,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -126,7 +127,6 @@ def test_token_files_round_trip(spark, odd, scratch_dir):
 
     path = token_store.tokenizer_file()
     plain = Tokenizer.from_file(path)
-    plain.encode_special_tokens = True
     more = ["  two  spaces ", "tab\t x\n\n y \n", "don't, stop", "a  b", "<|endoftext|> x"]
     docs = odd.select("doc_id", "text").union(spark.createDataFrame([(20 + i, t) for i, t in enumerate(more)], "doc_id bigint, text string"))
     token_store.write_tokens(docs, f"{scratch_dir}/t", path, block_ids=500)
@@ -142,6 +142,20 @@ def test_token_files_round_trip(spark, odd, scratch_dir):
     assert token_store.read_tokens(spark, f"{scratch_dir}/none").count() == 0
 
 
+def test_pieces_give_the_ids_of_whole_texts():
+    from tokenizers import Tokenizer
+
+    parts = ["a", "don't", "'s", " ", "  ", "\n", "\n\n", "\t", "\u00a0", "\u3000", "\x0b", "\x85", "\x1c", "\x1f", "\r\n", ",", "...", "!", "é", "ß", "Ж", "中文", "12", "½", "_", "—", "😀",
+             "e\u0301", "\u200b", "<|endoftext|>", "<|", "word", "The", "\x00", "×", "''"]
+    rng = np.random.default_rng(1)
+    texts = ["".join(rng.choice(parts, rng.integers(0, 14))) for _ in range(20_000)] + [None]
+    path = token_store.tokenizer_file()
+    work, plain = token_store.PieceEncoder(path), Tokenizer.from_file(path)
+    ids, sizes = work.encode(pa.array(texts))
+    want = [e.ids for e in plain.encode_batch_fast([t or "" for t in texts], add_special_tokens=False)]
+    assert [x.tolist() for x in np.split(ids, np.cumsum(sizes)[:-1])] == want
+
+
 def test_grammar_gives_back_any_run():
     rng = np.random.default_rng(6)
     ids = np.concatenate([rng.choice([5, 6, 7], 4000), np.full(1001, 9), np.tile([1, 2, 3, 4], 900)]).astype("<u4")
