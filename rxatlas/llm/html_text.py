@@ -33,6 +33,10 @@ _PLACES = (
 )
 #: A class, id or role that marks what is not part of an article. All of the name must say so: a wrapper "with-sidebar" is none.
 _ASIDE = re.compile(rf"(?<!\S)(?:(?:{_PLACES})[-_]+)*(?:{_PARTS})(?:[-_]+(?:{_PARTS}|{_PLACES}))*(?!\S)", re.I)
+_NOT_WITH = "(?!(?:with|without|no|has|have|show|hide)[-_])"
+#: Comments and adverts may be anyone's ("reader-comments", "google-ads"), but a wrapper "with-comments" is none.
+_COMMENTS = re.compile(rf"(?<!\S){_NOT_WITH}(?:[a-z0-9]+[-_]+)*(?:comments?|disqus|replies)(?:[-_]+(?:{_PARTS}|{_PLACES}))*(?!\S)", re.I)
+_ADVERTS = re.compile(rf"(?<!\S)(?:adsby[a-z]+|{_NOT_WITH}(?:[a-z0-9]+[-_]+)*(?:ads?|adverts?)(?:[-_]+(?:{_PARTS}|{_PLACES}))*)(?!\S)", re.I)
 _LEFT_OUT = {"nav", "footer", "aside", "form", "button", "select", "iframe", "object", "dialog", "menu", "head"}
 _ARTICLE = {"article", "main"}
 _BLOCKS = {
@@ -43,25 +47,31 @@ _BLOCKS = {
 #: Elements that end where another of the same row begins.
 _ENDS = {"p": {"p"}, "li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"td", "th", "tr"}}
 _VOID = {"hr", "br", "img", "input", "meta", "link", "area", "base", "col", "embed", "source", "track", "wbr"}
-#: Share of the best element's points that a sibling needs.
-SIBLING = 0.2
-#: A main text of fewer characters is compared with the one found without regard to names.
-LITTLE = 100
+#: Share of the best element's points that a sibling needs, unless it has a sentence and fewer linked characters than this share.
+SIBLING, LINKED = 0.2, 0.25
+#: Elements nested deeper than this stand beside each other, as in browsers, so that broken pages take linear time.
+DEEPEST = 250
+_SENTENCE_ENDS = tuple(".!?\u2026\"'\u201d\u2019\u00bb\u3002")
 
 
 class Element:
-    __slots__ = ("tag", "parent", "points", "chars", "linked", "out")
+    __slots__ = ("tag", "parent", "points", "chars", "linked", "sentences", "out", "depth", "article")
 
     def __init__(self, tag: str, parent: Element | None, out: bool):
         self.tag, self.parent, self.out = tag, parent, out
-        self.points, self.chars, self.linked = 0.0, 0, 0
+        self.points, self.chars, self.linked, self.sentences = 0.0, 0, 0, 0
+        self.depth = parent.depth + 1 if parent else 0
+        self.article = tag in _ARTICLE or bool(parent and parent.article)
 
     def score(self) -> float:
         return self.points * (1 - self.linked / self.chars) if self.chars else 0.0
 
 
 def blocks_of(page: str, by_name: bool = True) -> list[tuple[str, int, Element]]:
-    """Text, characters in links, and element of each block of a page, less those that are left out by element or, with ``by_name``, class, id or role."""
+    """Text, characters in links, and element of each block of a page, less those that are left out.
+
+    Parts are left out by element and by class, id or role. Without ``by_name``, only names of comments count.
+    """
     top = here = Element("", None, False)
     blocks, parts, linked, in_link, at = [], [], 0, False, 0
 
@@ -106,12 +116,10 @@ def blocks_of(page: str, by_name: bool = True) -> list[tuple[str, int, Element]]
         if tag in _ARTICLE or tag == "body":  # an article ends what was left open before it
             while here.out:
                 here = here.parent
-        inside = here
-        while inside is not top and inside.tag not in _ARTICLE:
-            inside = inside.parent
-        names = " ".join(a or b or c for a, b, c in _NAMES.findall(m.group(4))) if by_name and "=" in m.group(4) else ""
-        aside = tag in _LEFT_OUT or tag == "header" and inside is top or tag not in ("body", "html", "article", "main") and bool(_ASIDE.search(names))
-        here = Element(tag, here, here.out or aside)
+        names = " ".join(a or b or c for a, b, c in _NAMES.findall(m.group(4))) if "=" in m.group(4) else ""
+        named = bool(names) and any(p.search(names) for p in ((_COMMENTS, _ADVERTS, _ASIDE) if by_name else (_COMMENTS,)))
+        aside = tag in _LEFT_OUT or tag == "header" and not here.article or tag not in ("body", "html", "article", "main") and named
+        here = Element(tag, here if here.depth < DEEPEST else here.parent, here.out or aside)
     if at < len(page):
         parts.append(html.unescape(page[at:]))
     close_block()
@@ -121,14 +129,9 @@ def blocks_of(page: str, by_name: bool = True) -> list[tuple[str, int, Element]]
 def main_text(page: str | None) -> str:
     """The blocks of the main text, one to a line; empty if there is none.
 
-    If names of classes leave little, and ten times as much is found without them, they marked the article itself.
+    If names leave nothing at all, they marked the article itself, and only those of comments are heeded.
     """
-    text = best_text(blocks_of(page or ""))
-    if page and len(text) < LITTLE:
-        again = best_text(blocks_of(page, by_name=False))
-        if len(again) > 10 * len(text):
-            return again
-    return text
+    return best_text(blocks_of(page or "")) or best_text(blocks_of(page or "", by_name=False))
 
 
 def best_text(blocks: list[tuple[str, int, Element]]) -> str:
@@ -143,6 +146,7 @@ def best_text(blocks: list[tuple[str, int, Element]]) -> str:
             e.points += points / far
             e.chars += len(text)
             e.linked += linked
+            e.sentences += text.endswith(_SENTENCE_ENDS)
             elements[id(e)] = e
             far, e = far + 1, e.parent
     best = max(elements.values(), key=Element.score)
@@ -153,7 +157,8 @@ def best_text(blocks: list[tuple[str, int, Element]]) -> str:
         e = e.parent
     kept = {id(best)}
     if best.tag not in _ARTICLE and best.parent is not None and best.tag not in ("body", "html"):
-        kept |= {k for k, e in elements.items() if e.parent is best.parent and e.score() >= SIBLING * best.score()}
+        prose = lambda e: e.sentences and e.linked < LINKED * e.chars
+        kept |= {k for k, e in elements.items() if e.parent is best.parent and (e.score() >= SIBLING * best.score() or prose(e))}
 
     def inside(e: Element | None) -> bool:
         # headings and paragraphs beside the best element count as its siblings too

@@ -22,8 +22,8 @@ from rxatlas.llm.frames import add_columns
 from rxatlas.operators.materialize import materialize
 
 KINDS = ("email", "ip", "card", "phone")
-#: Documents whose spans the model learns from, on average, and the most spans of a kind.
-SAMPLE, EXAMPLES = 20_000, 80
+#: Documents whose spans the model learns from, on average, the most spans of a kind, and the most characters of one.
+SAMPLE, EXAMPLES, EXAMPLE = 20_000, 80, 200
 #: Tokens of the longest segment: an address with several names before and many after the sign.
 LONGEST = 24
 
@@ -35,7 +35,10 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _NUMBERS = re.compile(r"[+(]{0,2}[0-9](?:[ ().+-]{0,3}[0-9])++")
 _AT = re.compile(r"@|[(\[]at[)\]]")
 _TOKEN = re.compile(r"[(\[](?:at|dot)[)\]]|[0-9]+|[A-Za-z]+|[^\sA-Za-z0-9]")
-_BEFORE_AT = re.compile(r"(?<![\w.%+-])(?:[\w.%+-]++ ?[(\[]dot[)\]] ?)*+[\w.%+-]++ ?$")
+#: In a text with a sign, each run that an address may be made of is one token, however long.
+_ADDRESS_TOKEN = re.compile(r"[(\[](?:at|dot)[)\]]|[\w.%+-]+|[^\s\w.%+-]")
+_BEFORE_AT = re.compile(r" ?[\w.%+-]++(?: ?[)\]]tod[(\[] ?[\w.%+-]++)*+")  # of the text read backwards
+_AFTER_AT = re.compile(r" ?[\w-]++(?: ?(?:\.|[(\[]dot[)\]]) ?[\w-]++)++")
 _JOINT = r"(?:[.@]| ?[(\[](?:at|dot)[)\]] ?)"
 _GOES_ON, _CAME_BEFORE = re.compile(rf"{_JOINT}[\w-]"), re.compile(rf"[\w-]{_JOINT}$")
 _NOT_DIGIT = re.compile(r"[^0-9]+")
@@ -76,11 +79,12 @@ def doubtful(text: str, base: list[Span]) -> list[tuple[int, int]]:
     """Places outside the base spans that may hold personal data: long numbers, and marks of an address."""
     places = [m.span() for m in _NUMBERS.finditer(text) if m.end() - m.start() >= 9]
     if "@" in text or "at)" in text or "at]" in text:
+        last = 0  # an address does not go past another sign
         for m in _AT.finditer(text):
-            left = _BEFORE_AT.search(text[max(0, m.start() - 128) : m.start()])
-            right = re.match(r" ?[\w-]+(?: ?(?:\.|[(\[]dot[)\]]) ?[\w-]+)+", text[m.end() : m.end() + 256])
+            left, right = _BEFORE_AT.match(text[last : m.start()][::-1]), _AFTER_AT.match(text, m.end())
             if left and right:
-                places.append((m.start() - len(left.group()), m.end() + right.end()))
+                places.append((m.start() - left.end(), right.end()))
+            last = m.end()
     out, cut, k = [], sorted((s[0], s[1]) for s in base), 0
     for start, end in sorted(places):
         start = max(start, out[-1][1]) if out else start
@@ -114,7 +118,7 @@ def features(region: str, start: int, end: int) -> list[str]:
 
 def segments(region: str) -> tuple[int, list[tuple[int, int, int, int, list[str]]]]:
     """Number of tokens, and (first token, token after, start, end, features) of each candidate segment."""
-    tokens = [m.span() for m in _TOKEN.finditer(region)]
+    tokens = [m.span() for m in (_ADDRESS_TOKEN if _AT.search(region) else _TOKEN).finditer(region)]
     out = []
     for i, (start, _) in enumerate(tokens):
         for j in range(i, min(i + LONGEST, len(tokens))):
@@ -213,7 +217,7 @@ def fit_segment_model(docs: DataFrame, sample: int = SAMPLE, key: str = "doc_id"
     picked = docs.where(F.pmod(F.xxhash64(F.col(key), F.lit(9)), F.lit(1 << 30)) < int(rate * (1 << 30)))
 
     def start():
-        return lambda texts: [[[{"kind": k, "value": t[a:b][:200]} for a, b, k in pattern_spans(t or "")] for t in texts]]
+        return lambda texts: [[[{"kind": k, "value": t[a:b]} for a, b, k in pattern_spans(t or "") if b - a <= EXAMPLE] for t in texts]]
 
     found = add_columns(picked.select(F.col(text).alias("text")), [F.col("text")], start, "found array<struct<kind:string,value:string>>")
     spans = materialize(found.select(F.explode("found").alias("f")).select("f.kind", "f.value").distinct())

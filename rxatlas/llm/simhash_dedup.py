@@ -26,6 +26,8 @@ from rxatlas.operators.materialize import materialize
 SHINGLE, RADIUS, SEED = 4, 4, 42
 #: Bit j of a byte as byte j of a number, so that 255 hashes can be counted in one sum.
 SPREAD = (((np.arange(256)[:, None] >> np.arange(8)) & 1).astype(np.uint8)).view(np.uint64).ravel()
+#: A fingerprint is common if more than one row in this many has it, so there are at most as many common ones.
+COMMON = 10_000
 #: Rows of a task that are searched together, and (query, node) pairs held at once.
 ROWS, PAIRS = 500_000, 2_000_000
 
@@ -178,12 +180,16 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, radius: int = RADIU
         docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")), [F.col("text").cast("binary")],
         lambda: lambda texts: [[simhash(t, shingle) for t in texts]], "fingerprint long",
     ).drop("text"))
-    prints = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
+    prints = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
     found = connected_components(link_fingerprints(prints, radius))
     joined = prints.join(found, prints["fingerprint"] == found["node"]).groupBy("component").agg(F.min("first").alias("least"))
     moved = found.join(joined, "component").select(F.col("node").alias("fingerprint"), "least")
-    groups = prints.join(moved, "fingerprint", "left").select("fingerprint", F.coalesce("least", "first").alias("component_id"))
-    return marked.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    groups = materialize(prints.join(moved, "fingerprint", "left").select("fingerprint", F.coalesce("least", "first").alias("component_id"), "copies"))
+    common = F.col("copies") * COMMON > marked.count()
+    # copies of common fingerprints stay where they are; of the others, few share a key
+    often = F.broadcast(groups.where(common))
+    found = marked.join(often, "fingerprint").union(marked.join(often, "fingerprint", "left_anti").join(groups.where(~common), "fingerprint"))
+    return found.select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = SHINGLE, radius: int = RADIUS) -> DataFrame:

@@ -220,7 +220,8 @@ def test_personal_data(spark, odd):
     })
     joined = f"call +1 (736) 555-2678 {card()} now"  # the patterns take both for one number
     assert pii.pattern_spans(joined) == []
-    for spelled in ("joe [at] mail [dot] example [dot] com", "joe [dot] smith [at] mail [dot] example [dot] com"):
+    long = "ab1.c_d-" * 25 + "z"
+    for spelled in ("joe [at] mail [dot] example [dot] com", "joe [dot] smith [at] mail [dot] example [dot] com", f"{long} [at] mail [dot] example [dot] com"):
         text = f"Write to {spelled}, please"
         assert [(k, text[a + x:a + y]) for a, b in pii.doubtful(text, []) for x, y, k in model.spans(text[a:b])] == [("email", spelled)]
     docs = odd.select("doc_id", "text", "base").union(spark.createDataFrame([(60, joined, 0)], "doc_id bigint, text string, base int"))
@@ -231,6 +232,26 @@ def test_personal_data(spark, odd):
     assert len(pii.pattern_spans("a" * 200_000 + "1" * 200_000 + "@" * 1000)) == 0  # in linear time
 
 
+def test_patterns_are_those_of_plain_search():
+    rules = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+             "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
+
+    def valid(kind, found):
+        digits = re.sub("[^0-9]", "", found)
+        if kind == "ip":
+            return all(int(p) <= 255 for p in found.split("."))
+        if kind == "card":
+            return 14 <= len(digits) <= 19 and sum(int(d) if i % 2 == 0 else sum(map(int, str(2 * int(d)))) for i, d in enumerate(digits[::-1])) % 10 == 0
+        return kind == "email" or 10 <= len(digits) <= 15
+
+    rng = np.random.default_rng(4)
+    parts = ["a", "b.c", "@", ".", "-", "+", " ", "1", "25", "255", "4111111111111111", "555", "(", ")", "x@y.zz", "10.0.0.1", "+1 ", "é", "\n"]
+    for _ in range(20_000):
+        text = "".join(rng.choice(parts, rng.integers(1, 16)))
+        want = [(m.start(), m.end(), k) for k, rule in rules.items() for m in re.finditer(rule, text) if valid(k, m.group())]
+        assert pii.pattern_spans(text) == sorted(want, key=lambda s: (s[0], pii.KINDS.index(s[2]))), text
+
+
 def test_page_text(spark):
     page = """<html><head><title>T</title><style>p{}</style></head><body><header class="site-header">Top</header><nav><a href="/">Home, sweet</a></nav>
       <div class="cookie-notice">We use cookies, and more, and more.</div>
@@ -248,6 +269,24 @@ def test_page_text(spark):
         assert html_text.main_text(f'<div class="{name}">{inside}</div><nav>Home</nav>') == want
 
 
+def test_page_text_without_article_element():
+    chat = "<p>Nice, very nice, really nice, thanks, all of you.</p>" * 30
+    for name in ("comments", "reader-comments", "user-comments", "comment-list"):
+        assert html_text.main_text(f'<div class="post"><p>A short article, of one line.</p></div><div class="{name}">{chat}</div>') == "A short article, of one line."
+        assert html_text.main_text(f'<div class="sidebar"><p>A short article.</p></div><div class="{name}">{chat}</div>') == "A short article."
+    body = "".join(f"<p>Line {i} of the article, which goes on, and on, for a while.</p>" for i in range(9))
+    for name in ("google-ads", "adsbygoogle", "top-ad"):
+        assert "Buy" not in html_text.main_text(f'<div class="with-comments has-ads">{body}<div class="{name}">Buy this, and that.</div></div>')
+    page = f'<div class="page"><div>{body}</div><div><p>The end.</p></div><div><a href="/">More, and more.</a></div><div>Page 3</div></div>'
+    assert html_text.main_text(page).split("\n")[8:] == ["Line 8 of the article, which goes on, and on, for a while.", "The end."]
+
+
+def test_long_page_and_no_page(spark):
+    page = "<article>" + "<div><p>One, two.</p>" * 20_000
+    assert html_text.main_text(page).count("One, two.") == 20_000
+    assert html_text.extract_main_text(spark.createDataFrame([], "html string")).count() == 0
+
+
 def test_line_dedup(spark, odd):
     def distance(a, b):
         row = list(range(len(b) + 1))
