@@ -2,7 +2,7 @@
 
 Texts are encoded in the order of their ids and cut into blocks of about a million token ids. Each block
 is compressed by Re-Pair: frequent pairs of neighbouring symbols are replaced by a new symbol, again
-and again, until no pair is frequent. A block stores its last sequence, the two symbols of each rule
+and again, until no pair comes twice. A block stores its last sequence, the two symbols of each rule
 and how many ids each rule expands to. The sum of those lengths finds any place in a block, so one
 document is decoded without the rest.
 
@@ -33,8 +33,9 @@ from rxatlas.session import fresh_output_dir
 
 END = 2
 BLOCK_IDS = 1 << 20
-#: A pair is frequent if it makes up this share of a block's symbols; a round of different symbols must save SAVING of them.
-FREQUENT, SAVING = 1 / 8192, 0.01
+#: Pairs that make up one in FIRST of a block's symbols are replaced first, and then those that are RARER times less frequent, down to two.
+FIRST, RARER = 2048, 8
+_MIX = np.uint64(0x9E3779B97F4A7C15)
 #: Bytes of text and ids, about, that a process remembers of encoded pieces, and bytes of text that are encoded at once.
 REMEMBERED, CHUNK = 1 << 25, 1 << 21
 #: New pieces that are encoded in one string.
@@ -131,68 +132,59 @@ def encoder(path: str) -> PieceEncoder:
     return _encoders[path]
 
 
-def choose_pairs(first: list[int], second: list[int], order: list[int]) -> tuple[list[int], bool]:
-    """Pairs to replace in one round, by ``order``, and whether it is one doubled symbol.
-
-    No symbol may end one of them and begin another, so that no two places to replace overlap. A doubled symbol gets a round of its own.
-    """
-    picked, begins, ends = [], set(), set()
-    for k in order:
-        a, b = first[k], second[k]
-        if a == b:
-            if not picked:
-                return [k], True
-        elif a not in ends and b not in begins:
-            begins.add(a)
-            ends.add(b)
-            picked.append(k)
-    return picked, False
+def overlapping(place: np.ndarray, doubled: np.ndarray) -> np.ndarray:
+    """Which pairs, by ascending place, overlap the one before: every second one of a run of the same symbol."""
+    at = np.flatnonzero(doubled)
+    run = np.flatnonzero(np.diff(place[at], prepend=-2) != 1)
+    out = np.zeros(len(place), dtype=bool)
+    out[at] = (np.arange(len(at)) - np.repeat(run, np.diff(np.append(run, len(at))))) % 2 == 1
+    return out
 
 
 def repair(ids: np.ndarray, first_rule: int) -> tuple[np.ndarray, np.ndarray]:
     """Re-Pair ``ids``: the last sequence, and the two symbols that each new symbol from ``first_rule`` on stands for.
 
-    A round replaces many pairs at once. Pairs become frequent only beside new symbols. So after the first round, only those and the pairs that
-    were frequent before are counted again.
+    At the end no pair of neighbours comes twice. A round replaces many pairs at once: where two overlap, the more frequent one goes first.
+    Rounds begin with frequent pairs, and turn to ``RARER`` times less frequent ones when none is left. Until then, only
+    pairs beside new symbols and those that were frequent before are counted again.
     """
     sequence, rules, top = ids.astype(np.uint32), [np.empty((0, 2), dtype=np.int64)], first_rule
-    least = max(4, int(len(ids) * FREQUENT))
-    place, left, right = np.arange(len(sequence) - 1), sequence[:-1], sequence[1:]
-    while len(place):
-        kind, half = (np.uint32, 16) if top <= 1 << 16 else (np.uint64, 32)  # short numbers are sorted much faster
-        pairs = left.astype(kind) << kind(half) | right
-        ordered = np.sort(pairs)
-        starts = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
-        counts = np.diff(np.append(starts, len(ordered)))
-        found, counts = ordered[starts[counts >= least]], counts[counts >= least]
-        first, second = (found >> kind(half)).astype(np.int64), (found & kind((1 << half) - 1)).astype(np.int64)
-        picked, doubled = choose_pairs(first.tolist(), second.tolist(), np.argsort(-counts, kind="stable").tolist())
-        if not picked:
-            break
-        begins, ends = np.zeros(top, dtype=bool), np.zeros(top, dtype=bool)
-        begins[first], ends[second] = True, True
-        maybe = np.flatnonzero(begins[left] & ends[right])
+    least = max(2, len(ids) // FIRST)
+    place = np.arange(len(sequence) - 1)
+    while True:
+        pairs = sequence[place].astype(np.uint64) << np.uint64(32) | sequence[place + 1]
+        slot = (pairs * _MIX >> np.uint64(44)).view(np.int64)
+        maybe = np.bincount(slot, minlength=1 << 20)[slot] >= least  # most rare pairs need no sorting
         place, pairs = place[maybe], pairs[maybe]
-        picked = np.sort(picked)
-        slot = np.minimum(np.searchsorted(found[picked], pairs), len(picked) - 1)
-        hit = np.flatnonzero(found[picked][slot] == pairs)
-        at, slot = place[hit], slot[hit]
-        if doubled:  # every second place of a run of overlapping ones
-            run = np.flatnonzero(np.diff(at, prepend=-2) != 1)
-            even = (np.arange(len(at)) - np.repeat(run, np.diff(np.append(run, len(at))))) % 2 == 0
-            at, slot = at[even], slot[even]
-        sequence = sequence.copy() if top == first_rule else sequence
-        sequence[at] = top + slot
+        over = overlapping(place, sequence[place] == sequence[place + 1])
+        spare, place, pairs = place[over], place[~over], pairs[~over]
+        order = np.argsort(pairs)
+        ordered = pairs[order]
+        starts = np.flatnonzero(np.diff(ordered, prepend=~ordered[:1]))
+        counts = np.diff(np.append(starts, len(ordered)))
+        often = np.flatnonzero(counts >= least)
+        if not len(often):
+            if least == 2:
+                return sequence, np.concatenate(rules)
+            least, place = max(2, least // RARER), np.arange(len(sequence) - 1)
+            continue
+        often = often[np.argsort(counts[often], kind="stable")]
+        rank = np.zeros(len(counts), dtype=np.int32)
+        rank[often] = np.arange(1, len(often) + 1)
+        ranks = np.zeros(len(sequence) + 1, dtype=np.int32)  # of the pair that begins one place before
+        ranks[place[order] + 1] = np.repeat(rank, counts)
+        mine = ranks[place + 1]
+        wins = (mine > ranks[place]) & (mine > ranks[place + 2])
+        good = np.bincount(mine[wins], minlength=len(often) + 1) >= 2
+        wins &= good[mine]
+        at, symbol = place[wins], top - 1 + np.cumsum(good)
+        found = ordered[starts[often[good[1:]]]]
+        rules.append(np.stack([found >> np.uint64(32), found & np.uint64(0xFFFFFFFF)], axis=1).astype(np.int64))
+        sequence[at] = symbol[mine[wins]]
         again, keep = np.zeros(len(sequence), dtype=bool), np.ones(len(sequence), dtype=bool)
-        again[place], again[at], again[np.maximum(at, 1) - 1], keep[at + 1] = True, True, True, False
+        again[place[mine > 0]], again[spare], again[at], again[np.maximum(at, 1) - 1], keep[at + 1] = True, True, True, True, False
         sequence, again = sequence[keep], again[keep]
-        place = np.flatnonzero(again[:-1])
-        left, right = sequence[place], sequence[place + 1]
-        rules.append(np.stack([first[picked], second[picked]], axis=1))
-        top += len(picked)
-        if not doubled and len(at) < SAVING * len(sequence):  # a doubled pair says nothing about the others
-            break
-    return sequence, np.concatenate(rules)
+        place, top = np.flatnonzero(again[:-1]), top + len(found)
 
 
 def rule_lengths(rules: np.ndarray, first_rule: int) -> np.ndarray:
@@ -211,26 +203,28 @@ class Block:
         self.rules = np.frombuffer(rules, "<u4").reshape(-1, 2).astype(np.int64)
         self.sequence = np.frombuffer(sequence, "<u4").astype(np.int64)
         sizes = np.frombuffer(lengths, "<u4").astype(np.int64)
-        rule = self.sequence - first_rule
-        self.sizes = np.where(rule >= 0, sizes[np.maximum(rule, 0)], 1) if len(sizes) else np.ones(len(rule), dtype=np.int64)
+        size = lambda symbols: np.append(sizes, 1)[np.where(symbols >= first_rule, symbols - first_rule, len(sizes))]
+        self.sizes, self.left = size(self.sequence), size(self.rules[:, 0])
         self.ends = np.cumsum(self.sizes)
 
     def decode(self, start: int, length: int) -> np.ndarray:
-        """Ids from place ``start`` on; only symbols that overlap the run are expanded."""
+        """Ids from place ``start`` on; each is looked up through the rules that it lies in."""
         if length <= 0:
             return np.array([], dtype="<u4")
         a, b = np.searchsorted(self.ends, [start, start + length - 1], side="right")
-        part = self.sequence[a : b + 1]
-        while (rule := part >= self.first).any():
-            size = np.where(rule, 2, 1)
-            left = np.cumsum(size) - size
-            out = np.empty(int(size.sum()), dtype=np.int64)
-            out[left[~rule]] = part[~rule]
-            pairs = self.rules[part[rule] - self.first]
-            out[left[rule]], out[left[rule] + 1] = pairs[:, 0], pairs[:, 1]
-            part = out
-        skip = start - int(self.ends[a] - self.sizes[a])
-        return part[skip : skip + length].astype("<u4")
+        run, sizes = slice(start - int(self.ends[a] - self.sizes[a]), None), self.sizes[a : b + 1]
+        out = np.repeat(self.sequence[a : b + 1], sizes)[run][:length]
+        inside = np.arange(start, start + length) - np.repeat(self.ends[a : b + 1] - sizes, sizes)[run][:length]
+        todo = np.flatnonzero(out >= self.first)
+        inside = inside[todo]
+        while len(todo):
+            rule = out[todo] - self.first
+            right = inside >= self.left[rule]
+            inside = inside - np.where(right, self.left[rule], 0)
+            out[todo] = found = self.rules.ravel()[2 * rule + right]
+            more = found >= self.first
+            todo, inside = todo[more], inside[more]
+        return out.astype("<u4")
 
 
 def write_tokens(docs: DataFrame, path: str, tokenizer: str, end: int = END, block_ids: int = BLOCK_IDS,

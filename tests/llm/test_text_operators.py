@@ -170,6 +170,17 @@ def test_grammar_gives_back_any_run():
         assert (block.decode(start, n) == ids[start:start + n]).all()
 
 
+def test_grammar_leaves_no_pair_that_comes_twice():
+    rng = np.random.default_rng(8)
+    rare = rng.permutation(np.repeat(np.arange(9000), 3))  # triples that come three times each among 81,000 ids
+    for ids in (np.stack([rare, rare + 10_000, rare + 20_000], axis=1).ravel(), *(rng.integers(0, k, n) for k in (1, 2, 3, 5) for n in (0, 1, 2, 3, 40, 400))):
+        sequence, rules = token_store.repair(ids.astype("<u4"), 50_000)
+        block = token_store.Block(50_000, rules.astype("<u4").tobytes(), token_store.rule_lengths(rules, 50_000).astype("<u4").tobytes(), sequence.tobytes())
+        assert (block.decode(0, len(ids)) == ids).all()
+        first = {}
+        assert all(at - first.setdefault(pair, at) < 2 for at, pair in enumerate(zip(sequence.tolist(), sequence[1:].tolist())))
+
+
 def test_scores(spark, odd):
     texts = [r.text or "" for r in odd.collect()]
     got = ppm.score_texts(odd, odd, frequent_words=10).toPandas()
