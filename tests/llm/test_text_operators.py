@@ -322,6 +322,14 @@ def test_line_dedup(spark, odd):
     assert line_dedup.drop_repeated_lines(odd).count() == odd.count()
 
 
+def test_lines_that_share_only_a_passage_need_no_edit_distance(monkeypatch):
+    passage, line = prose(80, 30), prose(81, 60)
+    near = line.replace("river", "rivers").replace(" ", "  ", 3)
+    monkeypatch.setattr(line_dedup, "edit_distance", lambda a, b: pytest.fail("an exact distance was computed"))
+    assert not line_dedup.alike(f"{passage} {'0' * 150}", f"{'x' * 150} {passage}", 0.8)
+    assert line_dedup.alike(line, near, 0.8)
+
+
 def test_like_lines_are_those_of_brute_force(spark):
     rng = np.random.default_rng(12)
     lines = set()
