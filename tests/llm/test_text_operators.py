@@ -156,6 +156,24 @@ def test_pieces_give_the_ids_of_whole_texts():
     assert [x.tolist() for x in np.split(ids, np.cumsum(sizes)[:-1])] == want
 
 
+def test_each_piece_is_encoded_once_and_alone():
+    work, given = token_store.PieceEncoder(token_store.tokenizer_file()), []
+
+    class Recorder:
+        def encode_batch_fast(self, texts, **options):
+            given.extend(texts)
+            return tokenizer.encode_batch_fast(texts, **options)
+
+        def __getattr__(self, name):
+            return getattr(tokenizer, name)
+
+    tokenizer, work.tokenizer = work.tokenizer, Recorder()
+    texts = pa.array(["A river, a stone", "A stone, a river", "Élan 中文 stone\x1f candle"])
+    first, again = work.encode(texts), work.encode(texts)
+    assert first[0].tolist() == again[0].tolist() == [i for t in texts.to_pylist() for i in tokenizer.encode(t).ids]
+    assert sorted("".join(given)) == sorted("".join(["A", " river", ",", " a", " stone", "Élan", " 中文", " stone\x1f", " candle"]))
+
+
 def test_grammar_gives_back_any_run():
     rng = np.random.default_rng(6)
     ids = np.concatenate([rng.choice([5, 6, 7], 4000), np.full(1001, 9), np.tile([1, 2, 3, 4], 900)]).astype("<u4")
