@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from rxatlas.llm.frames import in_chunks
+from rxatlas.llm.frames import in_chunks, limit_batches
 from rxatlas.session import fresh_output_dir
 
 END = 2
@@ -279,6 +279,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end: int = END, blo
     and rows that repeat one are ordered by the hash of their text. A document is not cut, so a block
     holds at least one. An empty table writes no blocks.
     """
+    limit_batches(docs.sparkSession)
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     key = [F.col("doc_id").asc_nulls_first(), F.xxhash64("text")]
     kind = rows.schema["doc_id"].dataType.simpleString()

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from rxatlas.llm import decontaminate, line_dedup
+from rxatlas.llm.frames import add_columns
 
 WORDS = "river stone market candle winter garden silver thunder pocket ladder".split()
 LONG = 13
@@ -69,3 +70,16 @@ def test_no_lines_to_drop(spark):
     none = spark.createDataFrame([], "doc_id bigint, text string")
     assert line_dedup.drop_repeated_lines(none).count() == 0
     assert line_dedup.drop_repeated_lines(spark.createDataFrame([(1, None), (2, "")], none.schema)).agg(F.sum("n_dropped")).first()[0] == 0
+
+
+def test_long_texts_reach_python_in_small_batches(spark):
+    def sizes(session):
+        texts = session.range(0, 2000, 1, 1).select("id", F.repeat(F.lit("river "), 1000).alias("text"))
+        got = add_columns(texts, [F.col("text")], lambda: lambda t: [[len(t)] * len(t)], "together long")
+        return [r.together for r in got.select("together").collect()]
+
+    found = sizes(spark.newSession())
+    assert len(found) == 2000 and max(found) * 6000 < 3_000_000
+    own = spark.newSession()
+    own.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "600000")
+    assert max(sizes(own)) * 6000 < 700_000
