Count the words of each document once in the source_mix query

Symptom: mixing sources took 133 task seconds for each GB of documents (JVM CPU 125, GC 4), nearly all of it in two passes over the texts.
Evidence: both passes count words with a regular expression, and the second does it three times a text, because the join adds null checks that repeat the count below it. The passes took 19 and 46 task seconds on 0.51 GB.
Fix: store id, source and word count of each document before the mix reads them twice. The texts are read once.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 358 -> 244 s, shuffle 0.03 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 0.61 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 1655 -> 526 s, shuffle 0.20 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 12.12 -> 6.06 GB, longest task 24 -> 12 s, peak JVM execution memory of a task 101 -> 76 MB; with hot keys, at 0.6 GB of input CPU 252 -> 148 s, shuffle 0.01 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.18 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -87,5 +87,6 @@ def mix(docs: DataFrame, size: Column, order: list[Column], weights=WEIGHTS, sha
 def source_mix(spark, folder: str) -> DataFrame:
     """Words that a mix of all documents takes from each: 3 to 1 to 2 by source, half as much again as there is."""
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "source", count_words(F.col("text")).alias("size"))
-    mixed = mix(docs, F.col("size"), [F.col("doc_id"), F.col("size")])
+    # a mix reads its rows twice: stored without their texts, these are counted only once
+    mixed = mix(materialize(docs), F.col("size"), [F.col("doc_id"), F.col("size")])
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "copies", "source")

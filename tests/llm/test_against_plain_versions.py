@@ -5,11 +5,15 @@ All texts here are made up for the tests.
 
 from __future__ import annotations
 
+import math
+import re
+from collections import defaultdict
+
 import numpy as np
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from rxatlas.llm import decontaminate, line_dedup
+from rxatlas.llm import decontaminate, line_dedup, mixing
 from rxatlas.llm.frames import add_columns
 
 WORDS = "river stone market candle winter garden silver thunder pocket ladder".split()
@@ -66,6 +70,44 @@ def test_stages_keep_what_they_should(spark, tmp_path):
     assert mixed.exceptAll(docs.union(docs)).count() == 0
 
 
+def walk(rows: list[tuple], weights=(3, 1, 2), share=1.5, most=2.0) -> list[tuple]:
+    """Rows of (id, size, source, piece, offset) as (id, size, source, copies), going through each source once."""
+    sources = defaultdict(list)
+    for row in rows:
+        sources[row[2]].append(row)
+    words = {s: sum(r[1] for r in v) for s, v in sources.items()}
+    weight = {s: weights[i % len(weights)] for i, s in enumerate(sorted(words, key=lambda s: (s is None, s or "")))}
+    full, before = set(), None
+    while full != before and len(full) < len(words):  # what full sources leave over goes to the others
+        before = set(full)
+        level = (share * sum(words.values()) - sum(most * words[s] for s in full)) / sum(weight[s] for s in words if s not in full)
+        full |= {s for s in words if most * words[s] <= level * weight[s]}
+    found = []
+    for s, docs in sources.items():
+        each = (most if s in full else level * weight[s] / words[s]) if words[s] else 0
+        docs.sort(key=lambda r: (math.floor(math.log2(r[1] + 1) * 8), r[3], r[0] is not None, r[0] or 0, r[1]))
+        found += [(r[0], r[1], s, math.floor((i + 1) * each + r[4]) - math.floor(i * each + r[4])) for i, r in enumerate(docs)]
+    return sorted(found, key=str)
+
+
+def test_source_mix_takes_what_a_walk_does_and_counts_words_once(spark, tmp_path):
+    rng = np.random.default_rng(6)
+    rows = [(i % 450, " \t\n".join(rng.choice(WORDS, rng.integers(0, 40))), ["a", "b", "b", "b", "c", None][i % 6]) for i in range(600)]
+    rows += [rows[1], (None, "river stone ", "a"), (None, None, "b"), (500, "", "d"), (500, "", "d"), (501, None, None), (502, "\x0b\r ", "c")]
+    spark.createDataFrame(rows, "doc_id bigint, text string, source string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = mixing.source_mix(spark, str(tmp_path))
+    assert "regexp" not in got._jdf.queryExecution().optimizedPlan().toString()
+
+    sizes = [(i, len(re.findall(r"[^ \t-\r]+", t or "")), s) for i, t, s in rows]
+    dealt = spark.createDataFrame(sizes, "doc_id bigint, size bigint, source string").withColumns({
+        "piece": F.pmod(F.xxhash64("doc_id", "size", F.lit(7)), F.lit(mixing.PIECES)),
+        "offset": F.pmod(F.xxhash64("source", F.lit(7)), F.lit(1024)) / 1024.0,
+    })
+    taken = walk([tuple(r) for r in dealt.collect()])
+    assert sorted(((r.doc_id, r.size, r.source, r.copies) for r in got.collect()), key=str) == taken
+    assert {r[3] for r in taken} == {0, 1, 2}
+
+
 def test_no_lines_to_drop(spark):
     none = spark.createDataFrame([], "doc_id bigint, text string")
     assert line_dedup.drop_repeated_lines(none).count() == 0
