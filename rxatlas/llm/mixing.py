Shuffle whole documents once when mixing sources, in the pipeline and source_mix queries

Symptom: the pipeline's source mix took 250 task seconds for each GB of documents (JVM CPU 203, GC 6) and shuffled 206 MB on 0.10 GB, twice the size of the texts.
Evidence: the join on nullable group columns adds null checks below the word count, so each text is counted again for them. Its null-safe keys also differ from those of the window before it, so whole rows are shuffled and sorted a second time.
Fix: group by one key that is never null. The window and the join share one shuffle and sort, and no checks are added. Rows without a size are still left out.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 358 -> 244 s, shuffle 0.03 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 0.61 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 1655 -> 526 s, shuffle 0.20 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 12.12 -> 6.06 GB, longest task 24 -> 12 s, peak JVM execution memory of a task 101 -> 76 MB; with hot keys, at 0.6 GB of input CPU 252 -> 148 s, shuffle 0.01 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.18 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -58,30 +58,29 @@ def mix(docs: DataFrame, size: Column, order: list[Column], weights=WEIGHTS, sha
 
     ``copies`` is how often the mix takes the row. ``order`` fixes the order of rows of a size class, and
     so makes reruns agree; rows equal in all of it are the same to the mix. A source without a name is a
-    source like any other, and one without words gets no copies. Columns of these names are replaced.
+    source like any other, and one without words gets no copies. Rows whose size is null are left out.
+    Columns of these names are replaced.
     """
     names = ("size", "source_size", "target", "copies")
     rows = without(docs.withColumn("__size", size), *names).withColumnRenamed("__size", "size")
-    rows = rows.withColumns({
-        "__class": F.floor(F.log2(F.col("size") + 1.0) * 8).cast("int"),
-        "__piece": F.pmod(F.xxhash64(*order, F.lit(seed)), F.lit(PIECES)).cast("int"),
-    })
-    group = ["source", "__class", "__piece"]
-    counts = materialize(rows.groupBy(*group).agg(F.count("*").alias("__n"), F.sum("size").alias("__words")))
-    targets = source_targets(counts.groupBy("source").agg(F.sum("__words").alias("source_size")), weights, share, most)
-    running = Window.partitionBy("source").orderBy("__class", "__piece").rowsBetween(Window.unboundedPreceding, -1)
+    # one key that is never null: a join on nullable keys would check them first, and so work out each size again
+    rows = rows.withColumn("__group", F.struct(
+        "source",
+        F.floor(F.log2(F.col("size") + 1.0) * 8).cast("int").alias("class"),
+        F.pmod(F.xxhash64(*order, F.lit(seed)), F.lit(PIECES)).cast("int").alias("piece"),
+    ))
+    counts = materialize(rows.groupBy("__group").agg(F.count("*").alias("__n"), F.sum("size").alias("__words")))
+    targets = source_targets(counts.groupBy("__group.source").agg(F.sum("__words").alias("source_size")), weights, share, most)
+    running = Window.partitionBy("__group.source").orderBy("__group.class", "__group.piece").rowsBetween(Window.unboundedPreceding, -1)
     starts = counts.withColumn("__before", F.coalesce(F.sum("__n").over(running), F.lit(0)))
-    starts = starts.join(targets.withColumnRenamed("source", "__s"), F.col("source").eqNullSafe(F.col("__s"))).select(
-        F.col("source").alias("__gs"), F.col("__class").alias("__gc"), F.col("__piece").alias("__gp"), "__before", "source_size", "target"
-    )
-    placed = rows.withColumn("__i", F.row_number().over(Window.partitionBy(*group).orderBy(*order)) - 1).join(
-        starts, F.col("source").eqNullSafe(F.col("__gs")) & (F.col("__class") == F.col("__gc")) & (F.col("__piece") == F.col("__gp"))
-    )
+    starts = starts.join(targets, F.col("__group.source").eqNullSafe(F.col("source"))).select("__group", "__before", "source_size", "target")
+    placed = rows.withColumn("__i", F.row_number().over(Window.partitionBy("__group").orderBy(*order)) - 1)
+    placed = placed.join(starts, "__group").where(F.col("size") > -1)
     each = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     offset = F.pmod(F.xxhash64("source", F.lit(seed)), F.lit(1024)) / 1024.0
     at = F.col("__before") + F.col("__i")
     copies = F.floor((at + 1) * each + offset) - F.floor(at * each + offset)
-    return placed.withColumn("copies", copies.cast("long")).drop("__class", "__piece", "__i", "__gs", "__gc", "__gp", "__before")
+    return placed.withColumn("copies", copies.cast("long")).drop("__group", "__i", "__before")
 
 
 def source_mix(spark, folder: str) -> DataFrame:

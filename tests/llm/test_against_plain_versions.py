@@ -108,6 +108,26 @@ def test_source_mix_takes_what_a_walk_does_and_counts_words_once(spark, tmp_path
     assert {r[3] for r in taken} == {0, 1, 2}
 
 
+def test_mix_counts_words_and_moves_texts_once_after_the_totals(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with more rows than can be broadcast
+    rows = [(1, "river stone", "a"), (1, "river stone", "a"), (2, None, "a"), (3, "", None), (None, "market", None)]
+    docs = session.createDataFrame(rows, "doc_id bigint, text string, source string")
+    mixed = mixing.mix(docs, mixing.count_words(F.col("text")), [F.col("doc_id"), F.xxhash64("text")])
+    plan = mixed._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("regexp_extract_all") == 1
+    joined = plan.split("Window [")[0]
+    assert "SortMergeJoin" in joined and "Exchange" not in joined
+    assert sorted(((r.doc_id, r.text, r.source) for r in mixed.collect()), key=str) == sorted(rows, key=str)
+
+
+def test_mix_leaves_out_rows_without_a_size(spark):
+    docs = spark.createDataFrame([(i, None if i % 5 == 0 else i, "ab"[i % 2]) for i in range(60)], "doc_id bigint, size bigint, source string")
+    got = mixing.mix(docs, F.col("size"), [F.col("doc_id")])
+    assert got.columns == ["doc_id", "source", "size", "source_size", "target", "copies"]
+    assert sorted(r.doc_id for r in got.collect()) == [i for i in range(60) if i % 5]
+
+
 def test_no_lines_to_drop(spark):
     none = spark.createDataFrame([], "doc_id bigint, text string")
     assert line_dedup.drop_repeated_lines(none).count() == 0
